@@ -7,6 +7,8 @@ kept in UTC.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -32,3 +34,21 @@ def build_session(master: str | None = None, app: str = "panelkit", **conf: str)
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared folder the cluster names for reliable checkpoints, if any."""
     return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+
+
+def shared_root(spark: SparkSession) -> str:
+    """Folder for tables the jobs write: the cluster's shared checkpoint folder.
+
+    When the session names none and runs in local mode (tests, a laptop), a
+    fresh local folder is set as the checkpoint folder; on a cluster an unset
+    folder is an error rather than a silent write to one machine's disk.
+    """
+    root = checkpoint_dir(spark)
+    if root:
+        return root
+    master = spark.sparkContext.master
+    if not master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    root = tempfile.mkdtemp(prefix="panelkit-")
+    spark.sparkContext.setCheckpointDir(root)
+    return checkpoint_dir(spark) or root
