@@ -39,7 +39,13 @@ def lookup_join(
     """
     rows = small.count() if small_rows is None else small_rows
     side = F.broadcast(small) if rows <= limit else small
-    return big.join(side, on=on, how=how)
+    out = big.join(side, on=on, how=how)
+    if isinstance(on, (str, list)):
+        # A join on column names moves the keys first; keep the large side's order.
+        keys = [on] if isinstance(on, str) else list(on)
+        extra = [] if how in ("left_semi", "semi", "left_anti", "anti") else [c for c in small.columns if c not in keys]
+        out = out.select(*big.columns, *extra)
+    return out
 
 
 def with_constant_key(df: DataFrame, name: str = "_one") -> DataFrame:

@@ -235,3 +235,102 @@ DESCRIBE_USAGE = "WITH" + STAGED_CTE + "\n" + "\nUNION ALL\n".join(
 FROM staged"""
     for c in _DESCRIBED
 )
+
+ROW_POLICY_VIEW = "WITH" + CASCADE_CTE + """
+SELECT * FROM curated
+WHERE zipcode IN (SELECT zipcode FROM zip_grants
+                  WHERE grantee = 'group:analysts@example.org' AND zipcode IS NOT NULL)"""
+
+SCOPED_MONTHLY_USAGE = "WITH" + CASCADE_CTE + """
+SELECT month, avg(lusage) AS avg_lusage, count(*) AS n FROM curated
+WHERE zipcode IN (SELECT zipcode FROM zip_grants
+                  WHERE grantee = 'group:field-ops@example.org' AND zipcode IS NOT NULL)
+GROUP BY month ORDER BY month"""
+
+COLUMN_POLICY_VIEW = "WITH" + CASCADE_CTE + """
+SELECT * EXCLUDE (income2, income3, income4, income5, income6, income7, income8, income9) FROM curated"""
+
+_CURATED_NAMES = _RAW_NAMES + ["period_date", "ingestion_ts", "was_imputed", "impute_strategy"]
+
+GRANTEE_ACCESS_SUMMARY = "WITH" + CASCADE_CTE + """,
+g AS (SELECT grantee FROM zip_grants UNION SELECT grantee FROM tag_grants),
+z AS (SELECT DISTINCT grantee, zipcode FROM zip_grants WHERE zipcode IS NOT NULL),
+tagged AS (SELECT column_name, policy_tag FROM column_tags
+           WHERE policy_tag IS NOT NULL AND column_name IN (""" + ", ".join(f"'{c}'" for c in _CURATED_NAMES) + """))
+SELECT g.grantee,
+       (SELECT count(*) FROM z WHERE z.grantee = g.grantee) AS n_zipcodes,
+       (SELECT count(*) FROM curated c
+         WHERE c.zipcode IN (SELECT zipcode FROM z WHERE z.grantee = g.grantee)) AS n_visible_rows,
+       (SELECT count(*) FROM tagged t
+         WHERE t.policy_tag NOT IN (SELECT policy_tag FROM tag_grants tg WHERE tg.grantee = g.grantee))
+         AS n_hidden_columns
+FROM g"""
+
+PUBLISHED_CURATED = "WITH" + CASCADE_CTE + "\nSELECT * FROM curated WHERE hh_id IS NOT NULL"
+
+APPENDED_TWICE = "WITH" + CASCADE_CTE + """
+SELECT * FROM curated WHERE hh_id IS NOT NULL
+UNION ALL
+SELECT * FROM curated WHERE hh_id IS NOT NULL"""
+
+ROWS_PER_PERIOD = "WITH" + STAGED_CTE + """
+SELECT period_date, count(*) AS n FROM staged GROUP BY period_date ORDER BY period_date"""
+
+DUPLICATE_UPLOADS = """
+WITH u AS (SELECT file_name, upload_id, min(timezone('UTC', received_at)) AS t
+           FROM usage_uploads GROUP BY file_name, upload_id),
+f AS (SELECT file_name, count(*) AS n_uploads, min(t) AS first_received, max(t) AS last_received
+      FROM u GROUP BY file_name HAVING count(*) >= 2),
+sig AS (SELECT file_name, upload_id,
+               string_agg(CAST(line_no AS VARCHAR) || chr(1) || record, chr(2) ORDER BY line_no) AS s
+        FROM usage_uploads WHERE file_name IN (SELECT file_name FROM f) GROUP BY file_name, upload_id)
+SELECT f.file_name, f.n_uploads, f.first_received, f.last_received,
+       (SELECT count(DISTINCT s) FROM sig WHERE sig.file_name = f.file_name) = 1 AS same_content
+FROM f"""
+
+_NUMERIC = ["month", "size_sqft", "lusage1", "lusage2", "lusage3", "lusage4", "lusage5", "lusage6"]
+_CATEGORICAL = ["mozip", "zipcode", "children", "owner", "hhsize2", "hhsize3", "hhsize4", "hhsize5plus"] + [
+    f"income{i}" for i in range(2, 10)
+]
+
+_FEATURE_CTE = STAGED_CTE + """,
+lab AS (SELECT * FROM staged WHERE lusage IS NOT NULL),
+num AS (""" + "\n  UNION ALL ".join(
+    f"SELECT '{c}' AS f, CAST({c} AS DOUBLE) AS x FROM lab" for c in _NUMERIC
+) + """),
+med AS (SELECT f, quantile_cont(x, 0.5) AS m, count(x) AS n FROM num GROUP BY f),
+cat AS (""" + "\n  UNION ALL ".join(
+    f"SELECT '{c}' AS f, CAST({c} AS VARCHAR) AS v FROM lab" for c in _CATEGORICAL
+) + """),
+counts AS (SELECT f, v, count(*) AS n FROM cat WHERE v IS NOT NULL GROUP BY f, v),
+ranked AS (SELECT f, v, n, row_number() OVER (PARTITION BY f ORDER BY n DESC, v) AS rn FROM counts),
+names AS (SELECT * FROM (VALUES """ + ", ".join(f"('{c}')" for c in _CATEGORICAL) + """) t(f)),
+modes AS (SELECT names.f, r.v AS mode, coalesce(r.n, 0) AS n
+          FROM names LEFT JOIN ranked r ON r.f = names.f AND r.rn = 1),
+vocab AS (SELECT cat.f, coalesce(cat.v, modes.mode) AS v, count(*) AS n
+          FROM cat JOIN modes ON cat.f = modes.f
+          WHERE coalesce(cat.v, modes.mode) IS NOT NULL GROUP BY 1, 2)"""
+
+NUMERIC_FEATURE_MEDIANS = "WITH" + _FEATURE_CTE + """
+SELECT f AS feature, m AS median, n AS n_observed FROM med"""
+
+CATEGORICAL_FEATURE_MODES = "WITH" + _FEATURE_CTE + """
+SELECT f AS feature, mode, n FROM modes"""
+
+ONE_HOT_FEATURES = "WITH" + _FEATURE_CTE + """
+SELECT f AS feature, v AS value, n FROM vocab"""
+
+FEATURE_MATRIX = "WITH" + _FEATURE_CTE + "\n" + "\nUNION ALL\n".join(
+    [
+        f"""SELECT hh_id, year, month, '{c}' AS feature,
+       coalesce(CAST({c} AS DOUBLE), (SELECT m FROM med WHERE f = '{c}')) AS value FROM staged"""
+        for c in _NUMERIC
+    ]
+    + [
+        f"""SELECT hh_id, year, month, '{c}=' || fv AS feature, 1.0 AS value
+FROM (SELECT hh_id, year, month,
+             coalesce(CAST({c} AS VARCHAR), (SELECT mode FROM modes WHERE f = '{c}')) AS fv FROM staged) s
+WHERE fv IN (SELECT v FROM vocab WHERE f = '{c}')"""
+        for c in _CATEGORICAL
+    ]
+)

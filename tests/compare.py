@@ -10,7 +10,7 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, digits) + 0.0
+        return v + 0.0
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -20,8 +20,15 @@ def _norm(v, digits):
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+def _key(row, digits=6):
+    def part(x):
+        if isinstance(x, float):
+            x = round(x, digits)
+        elif isinstance(x, tuple):
+            x = str(x)
+        return (x is None, str(type(x)), x if x is not None else 0)
+
+    return tuple(part(x) for x in row)
 
 
 def normalize(rows, digits=6):
@@ -29,7 +36,8 @@ def normalize(rows, digits=6):
 
 
 def assert_same_rows(actual, expected, *, ordered=False, digits=6, rel=1e-9):
-    """Same rows (as tuples), in order when ``ordered``; doubles compared to ``digits`` places."""
+    """Same rows (as tuples), in order when ``ordered``; doubles equal to a relative
+    ``rel`` or an absolute ``10**-digits``; unordered rows are matched after sorting."""
     a = normalize(actual, digits)
     e = normalize(expected, digits)
     assert len(a) == len(e), f"row counts differ: {len(a)} vs {len(e)}"
@@ -40,7 +48,14 @@ def assert_same_rows(actual, expected, *, ordered=False, digits=6, rel=1e-9):
         assert len(ra) == len(re_), f"row {i}: widths differ {ra} vs {re_}"
         for x, y in zip(ra, re_):
             if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=rel, abs_tol=10 ** (-digits)), f"row {i}: {ra} vs {re_}"
+                assert math.isclose(x, y, rel_tol=rel, abs_tol=10 ** (-digits - 3)), f"row {i}: {ra} vs {re_}"
+            elif isinstance(x, tuple) and isinstance(y, tuple):
+                assert len(x) == len(y), f"row {i}: {ra} vs {re_}"
+                for u, w in zip(x, y):
+                    if isinstance(u, float) and isinstance(w, float):
+                        assert math.isclose(u, w, rel_tol=rel, abs_tol=10 ** (-digits - 3)), f"row {i}: {ra} vs {re_}"
+                    else:
+                        assert u == w, f"row {i}: {ra} vs {re_}"
             else:
                 assert x == y, f"row {i}: {ra} vs {re_}"
 
