@@ -144,7 +144,11 @@ def histogram(
     """
     keys = [group] if group else []
     vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    rng = vals.groupBy(*keys).agg(F.min("_v").alias("_min"), F.max("_v").alias("_max"))
+    rng = (
+        vals.groupBy(*keys)
+        .agg(F.min("_v").alias("_min"), F.max("_v").alias("_max"))
+        .where(F.col("_min").isNotNull())
+    )
     widen = F.col("_min") == F.col("_max")
     rng = rng.select(
         *keys,

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.columns import without_nan
 from panelkit.operators.joins import BROADCAST_ROW_LIMIT
+from panelkit.session import shared_root
 
 log = logging.getLogger(__name__)
 
@@ -75,11 +76,13 @@ def exact_percentiles(
     largest = stats.agg(F.max("_n")).first()[0] or 0
 
     if largest <= max_group_values:
-        # Every group fits in one task: the built-in exact aggregate.
-        out = vals.groupBy(*keys).agg(
+        # Every group fits in one task: the built-in exact aggregate. Without
+        # keys it is a global aggregate, which yields one row even on no input.
+        aggs = [
             F.count("_v").alias(count_name),
             F.percentile("_v", F.array(*[F.lit(p) for p in probs])).alias("_ps"),
-        )
+        ]
+        out = vals.agg(F.lit(0).alias("_grp"), *aggs) if grouped else vals.groupBy(*keys).agg(*aggs)
         out = out.select(
             *keys, count_name, *[F.col("_ps")[i].alias(nm) for i, nm in enumerate(names)]
         )
@@ -101,6 +104,9 @@ def _positions(probs: Sequence[float]):
 
 
 def _refined(vals, stats, keys, probs, names, count_name, limit, buckets, max_rounds):
+    # Each round's state is checkpointed to the shared folder: it is small, and
+    # cutting its lineage keeps the plan from growing with every round.
+    shared_root(vals.sparkSession)
     vals = vals.where(F.col("_v").isNotNull()).persist()
     stats = stats.persist()
 
@@ -116,17 +122,16 @@ def _refined(vals, stats, keys, probs, names, count_name, limit, buckets, max_ro
             F.col("_n").alias("_cnt"),
             (F.col("_lo") == F.col("_hi")).alias("_done"),
         )
-        .persist()
+        .checkpoint()
     )
 
     rounds = 0
     while True:
-        need = state.where(~F.col("_done") & (F.col("_cnt") > limit)).persist()
+        need = state.where(~F.col("_done") & (F.col("_cnt") > limit))
         n_need = need.count()
         if n_need == 0 or rounds >= max_rounds:
             if n_need:
                 log.warning("exact_percentiles: %d ranks still above %d values after %d rounds", n_need, limit, rounds)
-            need.unpersist()
             break
         rounds += 1
         bounds = need.select(*keys, "_r", "_lo", "_hi", "_below")
@@ -158,11 +163,7 @@ def _refined(vals, stats, keys, probs, names, count_name, limit, buckets, max_ro
             (F.col("_bmin") == F.col("_bmax")).alias("_done"),
         )
         kept = state.where(F.col("_done") | (F.col("_cnt") <= limit))
-        new_state = kept.unionByName(chosen).persist()
-        new_state.count()
-        need.unpersist()
-        state.unpersist()
-        state = new_state
+        state = kept.unionByName(chosen).checkpoint()
 
     # Resolve: intervals of one value are done; the others are small enough to sort.
     open_ = state.where(~F.col("_done"))
@@ -185,7 +186,6 @@ def _refined(vals, stats, keys, probs, names, count_name, limit, buckets, max_ro
         .persist()
     )
     resolved.count()
-    state.unpersist()
     vals.unpersist()
 
     joined = stats.alias("s").join(
