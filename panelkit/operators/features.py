@@ -193,14 +193,22 @@ def fit_features(
     numeric: Sequence[str] = preset.NUMERIC_FEATURES,
     categorical: Sequence[str] = preset.CATEGORICAL_FEATURES,
 ) -> tuple[FeatureFills, PipelineModel]:
-    """Fits fills and vocabulary on ``train``; the model maps any table to feature vectors."""
+    """Fits fills and vocabulary on ``train``; the model maps any table to feature vectors.
+
+    A feature with no value at all in ``train`` has nothing to fill with or
+    encode, and is left out of the vectors.
+    """
     fills = FeatureFills.fit(train, numeric, categorical)
-    return fills, feature_pipeline(fills, numeric, categorical).fit(train)
+    used_numeric = [c for c in numeric if fills.medians[c] is not None]
+    used_categorical = [c for c in categorical if fills.modes[c] is not None]
+    return fills, feature_pipeline(fills, used_numeric, used_categorical).fit(train)
 
 
-def feature_names(model: PipelineModel, numeric: Sequence[str] = preset.NUMERIC_FEATURES) -> list[str]:
+def feature_names(model: PipelineModel) -> list[str]:
     """Names of the assembled vector's slots: numbers by column, indicators as 'column=value'."""
     indexer = next(s for s in model.stages if s.__class__.__name__ == "StringIndexerModel")
+    assembler = next(s for s in model.stages if s.__class__.__name__ == "VectorAssembler")
+    numeric = [c[len(FILLED):] for c in assembler.getInputCols() if not c.endswith("__vec")]
     names = list(numeric)
     for col, labels in zip(indexer.getInputCols(), indexer.labelsArray):
         names.extend(f"{col[len(FILLED):]}={v}" for v in labels)

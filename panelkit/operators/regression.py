@@ -79,16 +79,15 @@ def fit_regression(
     when the design is singular, which fixes the fitted values).
     """
     labelled = train.where(F.col(label).isNotNull())
+    if labelled.isEmpty():
+        raise NoLabelledRowsError(f"no row has a non-NULL {label}; nothing to train on")
     fills, features = fit_features(labelled, numeric, categorical)
-    names = feature_names(features, numeric)
+    names = feature_names(features)
     assembled = features.transform(labelled).select(F.col(label).alias("label"), FEATURES_COL).persist()
     stats = assembled.agg(
         F.count("*").alias("n"), F.stddev_pop("label").alias("sp"), F.stddev_samp("label").alias("ss")
     ).first()
     n = stats["n"]
-    if not n:
-        assembled.unpersist()
-        raise NoLabelledRowsError(f"no row has a non-NULL {label}; nothing to train on")
     solver = "normal" if len(names) <= NORMAL_SOLVER_MAX_FEATURES else "l-bfgs"
     spread = stats["sp"] if solver == "normal" else stats["ss"]
     spread = 0.0 if spread is None or math.isnan(spread) else spread
@@ -114,7 +113,9 @@ def holdout_metrics(scored: DataFrame, label: str = preset.TARGET, pred: str = P
     test = F.col("split") == "test"
     err = F.col(label) - F.col(pred)
     return scored.agg(
-        (F.lit(1.0) - F.avg(F.when(test, err * err)) / F.var_pop(F.when(test, F.col(label)))).alias("r2"),
+        (F.lit(1.0) - F.try_divide(F.avg(F.when(test, err * err)), F.var_pop(F.when(test, F.col(label))))).alias(
+            "r2"
+        ),
         F.avg(F.when(test, F.abs(err))).alias("mae"),
         count_where(F.col("split") == "train").alias("n_train"),
         count_where(test).alias("n_test"),
@@ -135,8 +136,8 @@ def error_metrics(scored: DataFrame, label: str = "label", pred: str = "predicti
         F.avg(F.abs(e)).alias("mean_absolute_error"),
         F.avg(e * e).alias("mean_squared_error"),
         F.when(undefined == 0, F.avg(F.pow(F.log1p(y) - F.log1p(p), 2))).alias("mean_squared_log_error"),
-        (F.lit(1.0) - F.avg(e * e) / F.var_pop(y)).alias("r2_score"),
-        (F.lit(1.0) - F.var_pop(e) / F.var_pop(y)).alias("explained_variance"),
+        (F.lit(1.0) - F.try_divide(F.avg(e * e), F.var_pop(y))).alias("r2_score"),
+        (F.lit(1.0) - F.try_divide(F.var_pop(e), F.var_pop(y))).alias("explained_variance"),
         F.lit(0).alias("_one"),
     )
     med = exact_median(scored.select(F.abs(e).alias("_ae")), "_ae", name="median_absolute_error").select(

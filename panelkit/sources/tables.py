@@ -69,11 +69,11 @@ class PanelStore:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except AnalysisException:
-            return False
+        """Whether the table's folder exists (an empty partitioned table has no data files)."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(path))
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """A table in its declared column order (partition columns read back last)."""
