@@ -123,14 +123,15 @@ class FeatureFills:
         mode = {r["feature"]: r["mode"] for r in categorical_modes(train, categorical).collect()}
         return cls({c: med.get(c) for c in numeric}, {c: mode.get(c) for c in categorical})
 
+    def expr(self, c: str) -> Column:
+        """The filled value of feature ``c``: a double for numbers, text for categories."""
+        if c in self.medians:
+            return F.coalesce(F.col(c).cast("double"), F.lit(self.medians[c]).cast("double"))
+        return F.coalesce(as_category(c), F.lit(self.modes[c]).cast("string"))
+
     def columns(self) -> list[Column]:
         """Filled feature columns (numbers as double, categories as text), named as the inputs."""
-        out = []
-        for c, m in self.medians.items():
-            out.append(F.coalesce(F.col(c).cast("double"), F.lit(m).cast("double")).alias(c))
-        for c, m in self.modes.items():
-            out.append(F.coalesce(as_category(c), F.lit(m).cast("string")).alias(c))
-        return out
+        return [self.expr(c).alias(c) for c in [*self.medians, *self.modes]]
 
     def sql(self) -> str:
         """The fills as one SQL statement for a saveable ``SQLTransformer`` stage.

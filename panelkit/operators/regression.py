@@ -1,4 +1,10 @@
-"""Ridge and plain least-squares regression of usage on the 24 features.
+"""Regression with MLlib's feature pipeline and ``LinearRegression``, and error metrics.
+
+This is the general path for any MLlib estimator: fills and one-hot encoding
+as pipeline stages, vectors assembled, and ``LinearRegression`` fitted. The
+jobs use the exact two-pass solver of :mod:`panelkit.operators.linear`, which
+gives the same minimiser (checked in the tests) without iterating over the
+data; this path remains for callers who want a ``PipelineModel``.
 
 The ridge objective is ``sum (y - b - x.w)^2 + alpha * |w|^2`` with an
 unpenalised intercept and no feature scaling. MLlib's ``LinearRegression``
@@ -28,6 +34,7 @@ from pyspark.sql import functions as F
 from panelkit import preset
 from panelkit.functions.columns import count_where
 from panelkit.operators.features import FEATURES_COL, FeatureFills, feature_names, fit_features
+from panelkit.operators.linear import NoLabelledRowsError
 from panelkit.operators.quantiles import exact_median
 
 # Largest feature count of MLlib's normal-equation solver.
@@ -37,10 +44,6 @@ LBFGS_TOL = 1e-12
 PREDICTION = "lusage_pred_model"
 
 
-class NoLabelledRowsError(ValueError):
-    """There is nothing to train on: no row has a label."""
-
-
 @dataclass
 class FittedRegression:
     """A fitted feature pipeline plus regression, with what describes it."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelkit import preset
 from panelkit.functions.columns import pearson
-from panelkit.operators import features, regression
+from panelkit.operators import features, linear, regression
 from panelkit.operators.impute import with_cascade
 from panelkit.operators.insights import describe
 from panelkit.operators.sampling import seeded_sample
@@ -26,6 +26,11 @@ from panelkit.sources.tables import PanelStore
 PRED = regression.PREDICTION
 
 
+def fit_ridge(train: DataFrame) -> linear.LinearModel:
+    """Ridge (penalty 1.0) on the 24 features over the labelled rows of ``train``."""
+    return linear.fit_linear(train, alpha=preset.RIDGE_ALPHA)
+
+
 def labelled(spark: SparkSession, data_dir: str, run_ts: datetime = preset.DEFAULT_RUN_TS) -> DataFrame:
     return strict_staging(spark, data_dir, run_ts).where(F.col(preset.TARGET).isNotNull())
 
@@ -67,9 +72,9 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 # Ridge on all labelled rows ---------------------------------------------------------
 
 
-def _ridge_all(spark: SparkSession, data_dir: str) -> tuple[DataFrame, regression.FittedRegression]:
+def _ridge_all(spark: SparkSession, data_dir: str) -> tuple[DataFrame, linear.LinearModel]:
     staged = strict_staging(spark, data_dir)
-    return staged, regression.fit_regression(staged, alpha=preset.RIDGE_ALPHA)
+    return staged, fit_ridge(staged)
 
 
 def ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,13 +86,13 @@ def ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def ridge_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ridge prediction for every staged row."""
     staged, fit = _ridge_all(spark, data_dir)
-    return fit.predict(staged).select("hh_id", "year", "month", preset.TARGET, PRED)
+    return fit.predict(staged, PRED).select("hh_id", "year", "month", preset.TARGET, PRED)
 
 
 def prediction_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of predicted with actual usage over observed staged rows."""
     staged, fit = _ridge_all(spark, data_dir)
-    observed = fit.predict(staged.where(F.col(preset.TARGET).isNotNull()))
+    observed = fit.predict(staged.where(F.col(preset.TARGET).isNotNull()), PRED)
     both = F.col(preset.TARGET).isNotNull() & F.col(PRED).isNotNull()
     return observed.agg(pearson(preset.TARGET, PRED).alias("corr"), F.count(F.when(both, 1)).alias("n_pairs"))
 
@@ -95,7 +100,7 @@ def prediction_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_pred_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded sample (seed 1) of up to 20,000 observed rows with actual and predicted usage."""
     staged, fit = _ridge_all(spark, data_dir)
-    observed = fit.predict(staged.where(F.col(preset.TARGET).isNotNull()))
+    observed = fit.predict(staged.where(F.col(preset.TARGET).isNotNull()), PRED)
     picked = seeded_sample(observed, preset.SAMPLE_ROWS, preset.PREDICTION_SAMPLE_SEED, preset.RAW_COLUMNS)
     return picked.select("hh_id", "year", "month", preset.TARGET, PRED)
 
@@ -103,18 +108,18 @@ def sample_pred_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, std, min, quartiles and max of actual and predicted usage."""
     staged, fit = _ridge_all(spark, data_dir)
-    return describe(fit.predict(staged), [preset.TARGET, PRED])
+    return describe(fit.predict(staged, PRED), [preset.TARGET, PRED])
 
 
 # Ridge imputation on the seeded 80% ---------------------------------------------------
 
 
-def ridge_impute(staged: DataFrame) -> tuple[DataFrame, regression.FittedRegression]:
+def ridge_impute(staged: DataFrame) -> tuple[DataFrame, linear.LinearModel]:
     """Staged rows with ``split``, the prediction of the model fitted on the training
     side, usage filled where missing, and provenance."""
     split = features.holdout_split(staged)
-    fit = regression.fit_regression(split.where(F.col("split") == "train"), alpha=preset.RIDGE_ALPHA)
-    scored = fit.predict(split)
+    fit = fit_ridge(split.where(F.col("split") == "train"))
+    scored = fit.predict(split, PRED)
     missing = F.col(preset.TARGET).isNull()
     out = scored.select(
         *[F.coalesce(F.col(c), F.col(PRED)).alias(c) if c == preset.TARGET else F.col(c) for c in staged.columns],
@@ -181,7 +186,7 @@ def linear_model_train(spark: SparkSession, data_dir: str, name: str = preset.LI
     """Trains plain least squares on the seeded 80%, stores it under ``name`` with its
     evaluation on the held-out rows, and returns that evaluation."""
     split = features.holdout_split(strict_staging(spark, data_dir))
-    fit = regression.fit_regression(split.where(F.col("split") == "train"), alpha=0.0)
+    fit = linear.fit_linear(split.where(F.col("split") == "train"), alpha=0.0)
     test = split.where(F.col("split") == "test")
     scored = fit.predict(test, "prediction").withColumnRenamed(preset.TARGET, "label")
     metrics = regression.error_metrics(scored)
@@ -193,7 +198,7 @@ def linear_model_train(spark: SparkSession, data_dir: str, name: str = preset.LI
         *metrics.columns,
     )
     reg = registry(spark, data_dir)
-    reg.save(name, fit.model, evaluation)
+    reg.save_linear(name, fit, evaluation)
     return reg.evaluation(name)
 
 
@@ -201,9 +206,8 @@ def linear_model_evaluate(spark: SparkSession, data_dir: str, name: str = preset
     """Fits plain least squares on all labelled rows, stores it, loads it back by name and
     evaluates it on the labelled rows."""
     rows = labelled(spark, data_dir)
-    fit = regression.fit_regression(rows, alpha=0.0)
     reg = registry(spark, data_dir)
-    reg.save(f"{name}_all", fit.model)
-    model = reg.load(f"{name}_all")
-    scored = model.transform(rows).select(F.col(preset.TARGET).alias("label"), "prediction")
+    reg.save_linear(f"{name}_all", linear.fit_linear(rows, alpha=0.0))
+    model = reg.load_linear(f"{name}_all")
+    scored = model.predict(rows, "prediction").select(F.col(preset.TARGET).alias("label"), "prediction")
     return regression.error_metrics(scored)

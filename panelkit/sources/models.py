@@ -1,7 +1,8 @@
 """Named, stored regression models with their training-time evaluation.
 
-A model is a stock ``PipelineModel`` (fills, encoding, regression) saved under
-``root/<name>/model``; saving a name again replaces the earlier model. The
+A linear model is stored as its fill and coefficient tables under
+``root/<name>/linear``; an MLlib ``PipelineModel`` under ``root/<name>/model``.
+Saving a name again replaces the earlier model. The
 evaluation computed when it was trained is stored beside it as a one-row
 Parquet table, so it can be read back without rescoring.
 """
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from panelkit.operators.linear import LinearModel, load_model, save_model
+
 
 class ModelRegistry:
     def __init__(self, spark: SparkSession, root: str):
@@ -29,6 +32,15 @@ class ModelRegistry:
     def load(self, name: str) -> PipelineModel:
         return PipelineModel.load(f"{self.path(name)}/model")
 
+    def save_linear(self, name: str, model: LinearModel, evaluation: DataFrame | None = None) -> None:
+        """Stores a linear model's fills and coefficients under ``name``, replacing an earlier one."""
+        save_model(model, f"{self.path(name)}/linear", self.spark)
+        if evaluation is not None:
+            evaluation.coalesce(1).write.mode("overwrite").parquet(f"{self.path(name)}/evaluation")
+
+    def load_linear(self, name: str) -> LinearModel:
+        return load_model(f"{self.path(name)}/linear", self.spark)
+
     def evaluation(self, name: str) -> DataFrame:
         """The evaluation stored when ``name`` was trained."""
         return self.spark.read.parquet(f"{self.path(name)}/evaluation")

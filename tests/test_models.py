@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from panelkit.operators import features, policy, regression
+from panelkit.operators import features, linear, policy, regression
 
 NUMERIC = ["x1", "x2"]
 CATEGORICAL = ["c", "flag"]
@@ -176,3 +176,71 @@ class TestPolicy:
         curated, grants, tags, tag_grants = self.tables(spark)
         got = {r.grantee: tuple(r)[1:] for r in policy.access_summary(curated, grants, tags, tag_grants).collect()}
         assert got == {"g1": (2, 2, 1), "g2": (0, 0, 2), "g3": (1, 0, 2), "g4": (0, 0, 1)}
+
+
+class TestExactSolver:
+    def reference(self, spark, alpha, many_values=False):
+        df = panel(spark)
+        if many_values:
+            # a category with more values than the dense block takes, and one wider still
+            df = df.withColumn("c", F.concat(F.lit("v"), (F.abs(F.hash("hh_id")) % 40).cast("string")))
+            df = df.withColumn("flag", (F.abs(F.hash("hh_id", F.lit(1))) % 90).cast("string"))
+        fit = linear.fit_linear(df, alpha=alpha, numeric=NUMERIC, categorical=CATEGORICAL)
+        lab = [r for r in df.collect() if r.lusage is not None]
+        vocab = {c: sorted(fit.categorical[c]) for c in CATEGORICAL}
+        X = design(lab, fit.fills, vocab)
+        y = np.array([r.lusage for r in lab])
+        return df, fit, lab, X, y
+
+    @pytest.mark.parametrize("many_values", [False, True])
+    def test_ridge_matches_closed_form(self, spark, many_values):
+        df, fit, lab, X, y = self.reference(spark, 1.0, many_values)
+        Xc, yc = X - X.mean(0), y - y.mean()
+        w = np.linalg.solve(Xc.T @ Xc + np.eye(X.shape[1]), Xc.T @ yc)
+        b = y.mean() - X.mean(0) @ w
+        coef = {r.feature: r.coefficient for r in fit.coefficients(spark).collect()}
+        names = [*NUMERIC, *[f"{c}={v}" for c in CATEGORICAL for v in sorted(fit.categorical[c])]]
+        assert np.abs(np.array([coef[n] for n in names]) - w).max() < 1e-9
+        assert abs(coef["intercept"] - b) < 1e-9
+        pred = {r.hh_id: r.prediction for r in fit.predict(df).collect()}
+        assert np.abs(np.array([pred[r.hh_id] for r in lab]) - (b + X @ w)).max() < 1e-9
+
+    def test_least_squares_on_singular_design(self, spark):
+        # c determines flag here, so the design is singular; fitted values are unique
+        df = panel(spark).withColumn("flag", F.col("c") == F.lit("a"))
+        fit = linear.fit_linear(df, alpha=0.0, numeric=NUMERIC, categorical=CATEGORICAL)
+        lab = [r for r in df.collect() if r.lusage is not None]
+        X = design(lab, fit.fills, {c: sorted(fit.categorical[c]) for c in CATEGORICAL})
+        y = np.array([r.lusage for r in lab])
+        A = np.hstack([np.ones((len(X), 1)), X])
+        want = A @ np.linalg.lstsq(A, y, rcond=None)[0]
+        pred = {r.hh_id: r.prediction for r in fit.predict(df).collect()}
+        assert np.abs(np.array([pred[r.hh_id] for r in lab]) - want).max() < 1e-8
+
+    def test_agrees_with_mllib(self, spark):
+        df = panel(spark)
+        exact = linear.fit_linear(df, alpha=1.0, numeric=NUMERIC, categorical=CATEGORICAL)
+        ml = regression.fit_regression(df, alpha=1.0, numeric=NUMERIC, categorical=CATEGORICAL)
+        a = {r.feature: r.coefficient for r in exact.coefficients(spark).collect()}
+        b = {r.feature: r.coefficient for r in ml.coefficients(spark).collect()}
+        assert set(a) == set(b) and max(abs(a[k] - b[k]) for k in a) < 1e-8
+
+    def test_save_load_and_unseen_values(self, spark, scratch):
+        df = panel(spark)
+        fit = linear.fit_linear(df, alpha=1.0, numeric=NUMERIC, categorical=CATEGORICAL)
+        linear.save_model(fit, scratch, spark)
+        back = linear.load_model(scratch, spark)
+        assert back.names == fit.names and back.intercept == fit.intercept
+        new = spark.createDataFrame(
+            [("n1", 2010, 4, None, 1.0, "zz", None, None)],
+            "hh_id string, year bigint, month bigint, x1 double, x2 double, c string, flag boolean, lusage double",
+        )
+        got = back.predict(new).first().prediction
+        mode_flag = fit.fills.modes["flag"]
+        want = (
+            fit.intercept
+            + fit.numeric["x1"] * fit.fills.medians["x1"]
+            + fit.numeric["x2"] * 1.0
+            + fit.categorical["flag"][mode_flag]
+        )
+        assert got == pytest.approx(want, abs=1e-12)
