@@ -121,3 +121,21 @@ def tier_counts(staged: DataFrame, target: str = preset.TARGET, n_tiers: int = 3
         .select("tier", F.coalesce(F.col("n"), F.lit(0).cast("long")).alias("n"))
         .orderBy("tier")
     )
+
+
+def usage_outliers(
+    staged: DataFrame, threshold: float = 1.5, target: str = preset.TARGET, **kw
+) -> DataFrame:
+    """Observed readings whose distance from their cell's exact median exceeds ``threshold``.
+
+    The cell is the first cascade tier, ``(year, month, mozip)``; log usage
+    makes the distance a ratio (1.5 is a factor of about 4.5). Returns the key,
+    the cell, the reading, the cell median and the signed deviation.
+    """
+    keys = list(preset.CASCADE_TIERS[0])
+    med = group_medians(staged.na.drop(subset=keys), keys, target, **kw).select(*keys, "median_lusage").persist()
+    joined = lookup_join(staged.where(F.col(target).isNotNull()), med, on=keys, how="inner", small_rows=med.count())
+    dev = F.col(target) - F.col("median_lusage")
+    return joined.where(F.abs(dev) > threshold).select(
+        "hh_id", "year", "month", "mozip", target, F.col("median_lusage").alias("cell_median"), dev.alias("deviation")
+    )

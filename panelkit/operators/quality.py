@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit import preset
@@ -116,3 +116,65 @@ def required_field_violations(df: DataFrame, required: Sequence[str] = preset.RE
         *[F.struct(F.lit(c).alias("column_name"), F.col(f"_null_{i}").alias("n_null")) for i, c in enumerate(required)]
     )
     return wide.select(refuse.alias("refuse"), F.inline(entries)).select("column_name", "n_null", "refuse")
+
+
+def household_coverage(
+    staged: DataFrame,
+    years: Sequence[int] = preset.VALID_YEARS,
+    months: tuple[int, int] = preset.MONTH_RANGE,
+) -> DataFrame:
+    """Per household: billing months observed in the study window and how many are missing.
+
+    Repeated readings of one month count once. ``n_missing`` counts the study
+    months (years x months) without any reading; ``first_period`` and
+    ``last_period`` bound the observed ones. Rows without a household id are
+    left out.
+    """
+    lo, hi = months
+    window = len(years) * (hi - lo + 1)
+    return (
+        staged.where(F.col("hh_id").isNotNull())
+        .groupBy("hh_id")
+        .agg(
+            F.count_distinct("period_date").alias("n_months"),
+            F.min("period_date").alias("first_period"),
+            F.max("period_date").alias("last_period"),
+            F.count("*").alias("n_rows"),
+        )
+        .withColumn("n_missing", F.lit(window) - F.col("n_months"))
+        .select("hh_id", "n_months", "n_missing", "first_period", "last_period", "n_rows")
+    )
+
+
+def mozip_kind() -> Column:
+    """How a row's ``mozip`` relates to its zip code and period.
+
+    'ok' when it equals ``zipcode-YYYY-MM``; otherwise the first of 'whitespace'
+    (equal after trimming), 'case' (equal ignoring case), 'period' (zip part
+    right, period part different) and 'other'. NULL when a part is missing.
+    """
+    expected = F.concat_ws(
+        "-", F.col("zipcode"), F.col("year").cast("string"), F.lpad(F.col("month").cast("string"), 2, "0")
+    )
+    m = F.col("mozip")
+    complete = m.isNotNull() & F.col("zipcode").isNotNull() & F.col("year").isNotNull() & F.col("month").isNotNull()
+    kind = (
+        F.when(m == expected, "ok")
+        .when(F.trim(m) == expected, "whitespace")
+        .when(F.lower(m) == F.lower(expected), "case")
+        .when(F.substring_index(m, "-", 1) == F.col("zipcode"), "period")
+        .otherwise("other")
+    )
+    return F.when(complete, kind)
+
+
+def mozip_consistency(staged: DataFrame) -> DataFrame:
+    """Rows per kind of ``mozip`` agreement (see :func:`mozip_kind`), with their share."""
+    counted = staged.select(mozip_kind().alias("kind")).groupBy("kind").agg(F.count("*").alias("n"))
+    total = staged.agg(F.count("*").alias("_total")).withColumn("_one", F.lit(0))
+    return (
+        counted.withColumn("_one", F.lit(0))
+        .join(F.broadcast(total), on="_one")
+        .select("kind", "n", (F.col("n") / F.col("_total")).alias("share"))
+        .orderBy(F.col("kind").asc_nulls_last())
+    )

@@ -190,3 +190,21 @@ def sample_usage_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = strict_staging(spark, data_dir).na.drop(subset=[preset.TARGET, "lusage1"])
     picked = sampling.seeded_sample(staged, preset.SAMPLE_ROWS, preset.USAGE_SAMPLE_SEED, preset.RAW_COLUMNS)
     return picked.select("hh_id", "year", "month", preset.TARGET, "lusage1")
+
+
+# Panel health ----------------------------------------------------------------
+
+
+def household_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per household: study months observed and missing, first and last period (dropout)."""
+    return quality.household_coverage(strict_staging(spark, data_dir))
+
+
+def mozip_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows by how their zip-month cell code agrees with zip code and period."""
+    return quality.mozip_consistency(strict_staging(spark, data_dir))
+
+
+def usage_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed readings more than 1.5 log units from their cell's exact median."""
+    return impute.usage_outliers(strict_staging(spark, data_dir))

@@ -334,3 +334,26 @@ WHERE fv IN (SELECT v FROM vocab WHERE f = '{c}')"""
         for c in _CATEGORICAL
     ]
 )
+
+HOUSEHOLD_COVERAGE = "WITH" + STAGED_CTE + """
+SELECT hh_id, count(DISTINCT period_date) AS n_months, 10 - count(DISTINCT period_date) AS n_missing,
+       min(period_date) AS first_period, max(period_date) AS last_period, count(*) AS n_rows
+FROM staged WHERE hh_id IS NOT NULL GROUP BY hh_id"""
+
+MOZIP_CONSISTENCY = "WITH" + STAGED_CTE + """,
+k AS (SELECT CASE WHEN mozip IS NULL OR zipcode IS NULL OR year IS NULL OR month IS NULL THEN NULL
+                  WHEN mozip = e THEN 'ok'
+                  WHEN trim(mozip) = e THEN 'whitespace'
+                  WHEN lower(mozip) = lower(e) THEN 'case'
+                  WHEN split_part(mozip, '-', 1) = zipcode THEN 'period'
+                  ELSE 'other' END AS kind
+      FROM (SELECT *, zipcode || '-' || CAST(year AS VARCHAR) || '-' || lpad(CAST(month AS VARCHAR), 2, '0') AS e
+            FROM staged))
+SELECT kind, count(*) AS n, count(*) / (SELECT count(*) FROM staged) AS share FROM k GROUP BY kind ORDER BY kind NULLS LAST"""
+
+USAGE_OUTLIERS = "WITH" + STAGED_CTE + """,
+m1 AS (SELECT year, month, mozip, quantile_cont(lusage, 0.5) AS m
+       FROM staged WHERE lusage IS NOT NULL GROUP BY year, month, mozip)
+SELECT s.hh_id, s.year, s.month, s.mozip, s.lusage, m1.m AS cell_median, s.lusage - m1.m AS deviation
+FROM staged s JOIN m1 ON s.year = m1.year AND s.month = m1.month AND s.mozip = m1.mozip
+WHERE s.lusage IS NOT NULL AND abs(s.lusage - m1.m) > 1.5"""

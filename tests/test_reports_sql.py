@@ -36,6 +36,9 @@ CASES = [
     (reports.usage_histogram, ref.USAGE_HISTOGRAM, True),
     (reports.pre_post_histogram, ref.PRE_POST_HISTOGRAM, True),
     (reports.describe_usage, ref.DESCRIBE_USAGE, False),
+    (reports.household_coverage, ref.HOUSEHOLD_COVERAGE, False),
+    (reports.mozip_consistency, ref.MOZIP_CONSISTENCY, True),
+    (reports.usage_outliers, ref.USAGE_OUTLIERS, False),
 ]
 
 
