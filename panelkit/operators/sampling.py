@@ -26,14 +26,34 @@ def seeded_sample(
     n: int,
     seed: int,
     identity: Sequence[str] | None = None,
+    oversample: float = 1.2,
 ) -> DataFrame:
     """Exactly ``min(n, count)`` rows without replacement, each row equally likely.
 
     The rank of a row is a 64-bit hash of the seed and its ``identity``
-    columns (all columns by default). Rows equal in those columns are
-    interchangeable, so the output content depends only on the seed and the
-    input multiset.
+    columns (all columns by default); the sample is the ``n`` rows of smallest
+    rank. Rows equal in those columns are interchangeable, so the output
+    depends only on the seed and the input multiset, not on partitioning.
+
+    Plan: one count, then a filter keeping rows whose normalised rank is
+    below ``oversample * n / count`` (a uniform hash keeps about
+    ``oversample * n`` rows, and every one of the ``n`` smallest), then a sort
+    of that small set. No task ever merges more than those few rows; if the
+    filter kept too few, the threshold is raised and the filter repeated.
     """
     ident = list(identity or df.columns)
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in ident])
-    return df.withColumn("_h", h).orderBy("_h", *ident).limit(n).drop("_h")
+    ranked = df.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in ident]))
+    total = df.count()
+    want = min(n, total)
+    if want == 0:
+        return df.limit(0)
+    unit = (F.col("_h").cast("double") + F.lit(2.0**63)) / F.lit(2.0**64)
+    share = min(1.0, oversample * want / total)
+    while True:
+        kept = ranked.where(unit < F.lit(share)) if share < 1.0 else ranked
+        kept = kept.persist()
+        if share >= 1.0 or kept.count() >= want:
+            break
+        kept.unpersist()
+        share = min(1.0, share * 2)
+    return kept.orderBy("_h", *ident).limit(want).drop("_h")

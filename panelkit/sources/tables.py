@@ -17,6 +17,7 @@ cluster's checkpoint or warehouse folder), never a machine-local directory.
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
 from collections.abc import Sequence
@@ -157,36 +158,44 @@ class PanelStore:
         version = version or new_version()
         self.schemas[name] = df.schema
         self.write_version(name, df, version, partition_by)
-        self.commit(name, version)
+        self.commit(name, version, df.schema)
         return version
 
     def write_version(self, name: str, df: DataFrame, version: str, partition_by: Sequence[str] = ()) -> None:
         """Writes one version's rows (not yet visible to readers)."""
         df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{self.path(name)}/{VERSION}={version}")
 
-    def commit(self, name: str, version: str) -> None:
-        """Makes ``version`` the current one with an append-only commit record."""
+    def commit(self, name: str, version: str, schema: T.StructType) -> None:
+        """Makes ``version`` the current one with an append-only commit record.
+
+        The record carries the table schema, so an empty version (which has no
+        data files to infer it from) reads back with its columns.
+        """
         record = self.spark.createDataFrame(
-            [(version, datetime.now(timezone.utc))], "version string, committed_at timestamp"
+            [(version, datetime.now(timezone.utc), schema.json())],
+            "version string, committed_at timestamp, schema string",
         )
         record.coalesce(1).write.mode("append").parquet(f"{self.path(name)}/{COMMITS}")
 
-    def current_version(self, name: str) -> str | None:
+    def current_version(self, name: str) -> tuple[str, T.StructType] | None:
+        """The latest committed version of ``name`` and its schema, or None."""
         try:
             commits = self.spark.read.parquet(f"{self.path(name)}/{COMMITS}")
         except AnalysisException:
             return None
-        row = commits.orderBy(F.col("committed_at").desc(), F.col("version").desc()).select("version").first()
-        return row[0] if row else None
+        row = commits.orderBy(F.col("committed_at").desc(), F.col("version").desc()).first()
+        if row is None:
+            return None
+        return row["version"], T.StructType.fromJson(json.loads(row["schema"]))
 
     def read_published(self, name: str) -> DataFrame:
-        """The rows of the latest committed version of ``name``."""
-        version = self.current_version(name)
-        if version is None:
+        """The rows of the latest committed version of ``name``, in its declared column order."""
+        current = self.current_version(name)
+        if current is None:
             raise FileNotFoundError(f"{name} has no published version under {self.root}")
-        df = self.spark.read.parquet(f"{self.path(name)}/{VERSION}={version}")
-        schema = self.schemas.get(name)
-        return df.select(*schema.fieldNames()) if schema is not None else df
+        version, schema = current
+        df = self.spark.read.schema(schema).parquet(f"{self.path(name)}/{VERSION}={version}")
+        return df.select(*schema.fieldNames())
 
 
 def new_version() -> str:

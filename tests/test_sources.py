@@ -169,3 +169,11 @@ class TestStreamIngest:
         assert self.run(spark, landing, out) == [("h1", 1), ("h1", 3), ("h2", 1), ("h2", 3)]
         # nothing new: nothing changes
         assert self.run(spark, landing, out) == [("h1", 1), ("h1", 3), ("h2", 1), ("h2", 3)]
+
+
+def test_empty_publish_reads_back(spark, scratch):
+    store = PanelStore(spark, scratch)
+    empty = spark.createDataFrame([], preset.CURATED_SCHEMA)
+    store.publish("curated_usage", empty, partition_by=["period_date"])
+    back = PanelStore(spark, scratch).read_published("curated_usage")
+    assert back.columns == preset.CURATED_COLUMNS and back.count() == 0
