@@ -71,10 +71,17 @@ def _long_categorical(df: DataFrame, categorical: Sequence[str]) -> DataFrame:
     )
 
 
-def numeric_medians(df: DataFrame, numeric: Sequence[str] = preset.NUMERIC_FEATURES) -> DataFrame:
-    """Per numeric feature: exact median of its observed values and their count."""
+def numeric_medians(
+    df: DataFrame, numeric: Sequence[str] = preset.NUMERIC_FEATURES, max_group_hint: int | None = None
+) -> DataFrame:
+    """Per numeric feature: exact median of its observed values and their count.
+
+    ``max_group_hint`` (such as the row count) bounds every feature's value count.
+    """
     long = _long_numeric(df, numeric)
-    return exact_percentiles(long, "x", [0.5], ["feature"], ["median"]).select("feature", "median", "n_observed")
+    return exact_percentiles(long, "x", [0.5], ["feature"], ["median"], max_group_hint=max_group_hint).select(
+        "feature", "median", "n_observed"
+    )
 
 
 def value_counts(df: DataFrame, categorical: Sequence[str] = preset.CATEGORICAL_FEATURES) -> DataFrame:
@@ -92,9 +99,14 @@ def categorical_modes(df: DataFrame, categorical: Sequence[str] = preset.CATEGOR
 
     A feature with no value gets a NULL mode and n = 0.
     """
-    spark = df.sparkSession
+    return modes_from_counts(value_counts(df, categorical), categorical)
+
+
+def modes_from_counts(counts: DataFrame, categorical: Sequence[str] = preset.CATEGORICAL_FEATURES) -> DataFrame:
+    """Modes (ties to the smallest value) from per-(feature, value) counts."""
+    spark = counts.sparkSession
     best = (
-        value_counts(df, categorical)
+        counts
         .groupBy("feature")
         .agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("value").alias("value"))).alias("_b"))
         .select("feature", F.col("_b.value").alias("mode"), (-F.col("_b.neg")).alias("n"))
@@ -118,9 +130,14 @@ class FeatureFills:
         train: DataFrame,
         numeric: Sequence[str] = preset.NUMERIC_FEATURES,
         categorical: Sequence[str] = preset.CATEGORICAL_FEATURES,
+        counts: DataFrame | None = None,
+        max_group_hint: int | None = None,
     ) -> FeatureFills:
-        med = {r["feature"]: r["median"] for r in numeric_medians(train, numeric).collect()}
-        mode = {r["feature"]: r["mode"] for r in categorical_modes(train, categorical).collect()}
+        """Fills fitted on ``train``; ``counts`` may pass its per-(feature, value)
+        counts when the caller already has them."""
+        med = {r["feature"]: r["median"] for r in numeric_medians(train, numeric, max_group_hint).collect()}
+        counts = counts if counts is not None else value_counts(train, categorical)
+        mode = {r["feature"]: r["mode"] for r in modes_from_counts(counts, categorical).collect()}
         return cls({c: med.get(c) for c in numeric}, {c: mode.get(c) for c in categorical})
 
     def expr(self, c: str) -> Column:

@@ -57,6 +57,9 @@ def with_cascade(
     """
     out = staged
     fills: list[Column] = []
+    # No group holds more values than the whole table: one count can prove
+    # every tier's groups small and spare each tier its own size scan.
+    kw.setdefault("max_group_hint", staged.agg(F.count(target)).first()[0])
     for i, keys in enumerate(tiers, start=1):
         keys = list(keys)
         present = staged.na.drop(subset=keys)

@@ -110,23 +110,35 @@ def fit_linear(
     indicator; a feature with no value in training is left out. The intercept
     is not penalised and nothing is scaled.
     """
-    labelled = train.where(F.col(label).isNotNull())
-    if labelled.isEmpty():
+    # The label and features of the labelled rows are read once and kept; every
+    # later pass (fills, counts, cross-products, cells) works from them.
+    labelled = (
+        train.where(F.col(label).isNotNull())
+        .select(F.col(label).cast("double").alias("_y"), *numeric, *categorical)
+        .persist()
+    )
+    n_labelled = labelled.count()
+    if n_labelled == 0:
+        labelled.unpersist()
         raise NoLabelledRowsError(f"no row has a non-NULL {label}; nothing to train on")
-    fills = FeatureFills.fit(labelled, numeric, categorical)
+    counts = value_counts(labelled, categorical).persist()
+    fills = FeatureFills.fit(labelled, numeric, categorical, counts=counts, max_group_hint=n_labelled)
     nums = [c for c in numeric if fills.medians[c] is not None]
     cats = [c for c in categorical if fills.modes[c] is not None]
     # Numbers are centred at their fill medians, which the intercept absorbs;
     # it keeps the cross-products small and the system well conditioned.
     rows = labelled.select(
-        F.col(label).cast("double").alias("_y"),
+        "_y",
         *[(fills.expr(c) - F.lit(fills.medians[c])).alias(c) for c in nums],
         *[fills.expr(c).alias(c) for c in cats],
-    ).persist()
+    )
 
+    # After the fill a category takes exactly the values it had (its mode is one).
     vocab: dict[str, list[str]] = {c: [] for c in cats}
-    for r in value_counts(rows, cats).collect():
-        vocab[r["feature"]].append(r["value"])
+    for r in counts.collect():
+        if r["feature"] in vocab:
+            vocab[r["feature"]].append(r["value"])
+    counts.unpersist()
     for c in cats:
         vocab[c].sort()
     large = [c for c in cats if len(vocab[c]) > SMALL_CATEGORY]
@@ -188,7 +200,7 @@ def fit_linear(
                     bz[b, a] += cnt
                 bcount[b] += cnt
                 by[b] += sy
-    rows.unpersist()
+    labelled.unpersist()
 
     penalty = np.full(q, float(alpha))
     penalty[0] = 0.0

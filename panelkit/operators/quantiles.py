@@ -49,6 +49,7 @@ def exact_percentiles(
     max_group_values: int = MAX_GROUP_VALUES,
     buckets: int = BUCKETS,
     max_rounds: int = MAX_ROUNDS,
+    max_group_hint: int | None = None,
 ) -> DataFrame:
     """Exact interpolated percentiles of ``value`` per group of ``keys``.
 
@@ -56,6 +57,10 @@ def exact_percentiles(
     ``keys`` is empty): the keys, ``count_name`` (non-NULL values) and one double
     column per probability, NULL when the group has no value. NULL keys form
     their own group, as in ``groupBy``.
+
+    ``max_group_hint``, an upper bound on any group's value count known to the
+    caller (such as the table's count), lets the size scan be skipped when it
+    already proves every group small.
     """
     probs = [float(p) for p in probs]
     if not probs or any(p < 0 or p > 1 for p in probs):
@@ -73,7 +78,10 @@ def exact_percentiles(
     stats = vals.groupBy(*keys).agg(
         F.count("_v").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
     )
-    largest = stats.agg(F.max("_n")).first()[0] or 0
+    if max_group_hint is not None and max_group_hint <= max_group_values:
+        largest = max_group_hint
+    else:
+        largest = stats.agg(F.max("_n")).first()[0] or 0
 
     if largest <= max_group_values:
         # Every group fits in one task: the built-in exact aggregate. Without

@@ -26,9 +26,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a scan that yields fewer splits than the cluster has task slots.
+
+    A small table stored as one Parquet row group is read by one task, which
+    then runs every narrow step after it alone. Below the default parallelism
+    the rows are dealt round-robin to that many partitions; a large table
+    already has more splits and is left as it is. Filters and column pruning
+    still reach the scan beneath the repartition.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def raw_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed 27-column raw panel."""
-    return read_table(spark, data_dir, "raw_usage").select(*preset.RAW_COLUMNS)
+    return spread(read_table(spark, data_dir, "raw_usage").select(*preset.RAW_COLUMNS))
 
 
 def strict_staging(spark: SparkSession, data_dir: str, run_ts: datetime | None = preset.DEFAULT_RUN_TS) -> DataFrame:

@@ -24,7 +24,7 @@ from panelkit import preset
 from panelkit.functions.columns import period_date
 from panelkit.operators.impute import impute_median_cascade
 from panelkit.operators.staging import stage_strict
-from panelkit.plans.inputs import raw_usage, read_table, strict_staging
+from panelkit.plans.inputs import raw_usage, read_table, spread, strict_staging
 from panelkit.session import shared_root
 from panelkit.sources import csv_records
 from panelkit.sources.tables import PanelStore, WriteReport, new_version, split_required
@@ -116,7 +116,7 @@ def publish_curated_restart(spark: SparkSession, data_dir: str, run_ts: datetime
 
 
 def uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "usage_uploads")
+    return spread(read_table(spark, data_dir, "usage_uploads"))
 
 
 def load_raw(store: PanelStore, uploads_df: DataFrame) -> JobResult:
