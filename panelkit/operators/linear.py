@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 from panelkit import preset
 from panelkit.operators.features import FeatureFills, value_counts
 from panelkit.operators.joins import lookup_join
+from panelkit.operators.partitioning import spread
 
 # Categories with at most this many values are encoded inside the dense block.
 SMALL_CATEGORY = 32
@@ -112,11 +113,9 @@ def fit_linear(
     """
     # The label and features of the labelled rows are read once and kept; every
     # later pass (fills, counts, cross-products, cells) works from them.
-    labelled = (
-        train.where(F.col(label).isNotNull())
-        .select(F.col(label).cast("double").alias("_y"), *numeric, *categorical)
-        .persist()
-    )
+    labelled = spread(
+        train.where(F.col(label).isNotNull()).select(F.col(label).cast("double").alias("_y"), *numeric, *categorical)
+    ).persist()
     n_labelled = labelled.count()
     if n_labelled == 0:
         labelled.unpersist()

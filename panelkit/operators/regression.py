@@ -92,9 +92,9 @@ def fit_regression(
     ).first()
     n = stats["n"]
     solver = "normal" if len(names) <= NORMAL_SOLVER_MAX_FEATURES else "l-bfgs"
-    spread = stats["sp"] if solver == "normal" else stats["ss"]
-    spread = 0.0 if spread is None or math.isnan(spread) else spread
-    reg = alpha * spread / n if alpha > 0 else 0.0
+    label_sd = stats["sp"] if solver == "normal" else stats["ss"]
+    label_sd = 0.0 if label_sd is None or math.isnan(label_sd) else label_sd
+    reg = alpha * label_sd / n if alpha > 0 else 0.0
     lr = LinearRegression(
         featuresCol=FEATURES_COL,
         labelCol="label",

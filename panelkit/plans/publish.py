@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from panelkit import preset
 from panelkit.functions.columns import period_date
 from panelkit.operators.impute import impute_median_cascade
+from panelkit.operators.partitioning import spread
 from panelkit.operators.staging import stage_strict
-from panelkit.plans.inputs import raw_usage, read_table, spread, strict_staging
+from panelkit.plans.inputs import raw_usage, read_table, strict_staging
 from panelkit.session import shared_root
 from panelkit.sources import csv_records
 from panelkit.sources.tables import PanelStore, WriteReport, new_version, split_required
@@ -116,7 +117,7 @@ def publish_curated_restart(spark: SparkSession, data_dir: str, run_ts: datetime
 
 
 def uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "usage_uploads"))
+    return spread(read_table(spark, data_dir, "usage_uploads"), ["upload_id", "line_no"])
 
 
 def load_raw(store: PanelStore, uploads_df: DataFrame) -> JobResult:
@@ -129,11 +130,11 @@ def load_raw(store: PanelStore, uploads_df: DataFrame) -> JobResult:
     report = csv_records.load_report(uploads_df)
     store.overwrite("upload_load_report", report)
     report = store.read("upload_load_report")
-    rows = csv_records.accepted_rows(uploads_df).withColumn(RAW_PARTITION, period_date())
+    rejected = report.where(F.col("status") == "rejected")
+    rows = csv_records.accepted_rows(uploads_df, rejected=rejected).withColumn(RAW_PARTITION, period_date())
     store.create("raw_usage", rows.schema, partition_by=[RAW_PARTITION])
     store.overwrite("raw_usage", rows, partition_by=[RAW_PARTITION], cluster_by=CLUSTER_KEYS)
     raw = store.read("raw_usage").select(*preset.RAW_COLUMNS)
-    rejected = report.where(F.col("status") == "rejected")
     summary = report.agg(
         F.sum("n_loaded").alias("rows"), F.count(F.when(F.col("status") == "rejected", 1)).alias("rejected")
     ).first()
