@@ -253,17 +253,17 @@ def cross_products(df: DataFrame) -> np.ndarray:
 
 
 def save_model(model: LinearModel, path: str, spark: SparkSession) -> None:
-    """Stores fills and coefficients as two small Parquet tables under ``path``, replacing them."""
+    """Stores fills and coefficients as two small Parquet tables under the new folder ``path``."""
     fill_rows = [(c, "numeric", None if v is None else repr(float(v))) for c, v in model.fills.medians.items()]
     fill_rows += [(c, "categorical", v) for c, v in model.fills.modes.items()]
     spark.createDataFrame(fill_rows, "feature string, kind string, fill string").coalesce(1).write.mode(
-        "overwrite"
+        "errorifexists"
     ).parquet(f"{path}/fills")
     coef = [(INTERCEPT, None, float(model.intercept), model.n_train)]
     coef += [(c, None, w, model.n_train) for c, w in model.numeric.items()]
     coef += [(c, v, w, model.n_train) for c, vals in model.categorical.items() for v, w in vals.items()]
     spark.createDataFrame(coef, "feature string, value string, coefficient double, n_train long").write.mode(
-        "overwrite"
+        "errorifexists"
     ).parquet(f"{path}/coefficients")
 
 

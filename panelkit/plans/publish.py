@@ -94,14 +94,14 @@ def append_curated(spark: SparkSession, data_dir: str, run_ts: datetime = preset
     store.create("curated_usage", preset.CURATED_SCHEMA, partition_by=["period_date"])
     for _ in range(2):
         store.append("curated_usage", batch, partition_by=["period_date"])
-    return store.read("curated_usage", preset.CURATED_SCHEMA)
+    return store.read("curated_usage")
 
 
 def publish_curated(store: PanelStore, curated: DataFrame, version: str | None = None) -> DataFrame:
     """Quarantines rows with a NULL required column and publishes the rest by replacement."""
     good, bad = split_required(curated)
     store.overwrite("curated_quarantine", bad)
-    store.publish("curated_usage", good, version, partition_by=["period_date"])
+    store.publish("curated_usage", good, partition_by=["period_date"], version=version)
     return store.read_published("curated_usage")
 
 
@@ -181,7 +181,7 @@ def partitioned_write(spark: SparkSession, data_dir: str, run_ts: datetime = pre
     store = default_store(spark, data_dir, "layout")
     staged = strict_staging(spark, data_dir, run_ts)
     store.overwrite("stg_usage", staged, partition_by=["period_date"], cluster_by=CLUSTER_KEYS)
-    back = store.read("stg_usage", staged.schema)
+    back = store.read("stg_usage")
     return back.groupBy("period_date").agg(F.count("*").alias("n")).orderBy("period_date")
 
 

@@ -4,12 +4,11 @@ A :class:`PanelStore` is a namespace: one folder per table under ``root``.
 It offers the writes the jobs need:
 
 * ``create`` makes an empty typed table if it does not exist yet;
-* ``overwrite`` replaces a table (optionally partitioned by period and
-  clustered on keys);
-* ``append`` adds rows by the target's column names and order;
-* ``publish`` replaces a table so that readers keep seeing the previous
-  version until the new one is complete, and a rerun or a restart after a
-  crash leaves exactly one copy of each row.
+* ``overwrite`` (also ``publish``) replaces a table, optionally partitioned by
+  period and clustered on keys, such that readers keep seeing the previous
+  version until the new one is complete and a rerun or a restart after a
+  crash leaves exactly one copy of each row;
+* ``append`` adds rows by the target's column names and order.
 
 ``root`` should be on storage every executor and the driver share (the
 cluster's checkpoint or warehouse folder), never a machine-local directory.
@@ -57,43 +56,54 @@ class WriteReport:
 
 
 class PanelStore:
-    """Tables of one dataset (a namespace) under ``root``."""
+    """Tables of one dataset (a namespace) under ``root``.
+
+    Every table is a sequence of versions: ``<root>/<table>/version=<id>/``
+    folders plus an append-only commit log ``<root>/<table>/_commits``. A
+    replacement writes a new version folder and then commits it; readers
+    follow the latest commit, so they see either the previous or the new
+    table, never a partial one. Nothing is ever deleted: superseded versions
+    stay on storage until an operator removes them.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.schemas: dict[str, T.StructType] = {}
 
     # Paths and reads -------------------------------------------------------
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def version_path(self, name: str, version: str) -> str:
+        return f"{self.path(name)}/{VERSION}={version}"
+
     def exists(self, name: str) -> bool:
-        """Whether the table's folder exists (an empty partitioned table has no data files)."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(path))
-
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """A table in its declared column order (partition columns read back last)."""
-        schema = schema or self.schemas.get(name)
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        df = reader.parquet(self.path(name))
-        return df.select(*schema.fieldNames()) if schema is not None else df
-
-    # Plain writes ------------------------------------------------------------
+        """Whether the table has a committed version."""
+        return self.current_version(name) is not None
+
+    def read(self, name: str) -> DataFrame:
+        """The latest committed version of ``name``, in its declared column order."""
+        current = self.current_version(name)
+        if current is None:
+            raise FileNotFoundError(f"{name} has no committed version under {self.root}")
+        version, schema = current
+        df = self.spark.read.schema(schema).parquet(self.version_path(name, version))
+        return df.select(*schema.fieldNames())
+
+    def schema(self, name: str) -> T.StructType:
+        current = self.current_version(name)
+        if current is None:
+            raise FileNotFoundError(f"{name} has no committed version under {self.root}")
+        return current[1]
+
+    # Writes --------------------------------------------------------------------
 
     def create(self, name: str, schema: T.StructType, partition_by: Sequence[str] = ()) -> bool:
         """Creates an empty table with ``schema`` unless one exists; True if created."""
-        self.schemas.setdefault(name, schema)
         if self.exists(name):
             return False
-        empty = self.spark.createDataFrame([], schema)
-        empty.write.mode("ignore").partitionBy(*partition_by).parquet(self.path(name))
+        self.overwrite(name, self.spark.createDataFrame([], schema), partition_by)
         return True
 
     def overwrite(
@@ -102,31 +112,41 @@ class PanelStore:
         df: DataFrame,
         partition_by: Sequence[str] = (),
         cluster_by: Sequence[str] = (),
-    ) -> None:
-        """Replaces table ``name`` with ``df``.
+        version: str | None = None,
+    ) -> str:
+        """Replaces table ``name`` with ``df`` as a new committed version; returns its id.
 
         With ``partition_by`` the rows are range-partitioned on the partition
         and cluster keys (so a hot period is split over many tasks, each
-        writing one sorted key range) and sorted within each task.
+        writing one sorted key range) and sorted within each task. A run that
+        stops before the commit leaves an unreferenced folder; a rerun writes a
+        fresh version, so no row is ever published twice.
         """
-        self.schemas[name] = df.schema
+        version = version or new_version()
         out = df
         keys = [*partition_by, *cluster_by]
         if keys:
             out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
-        out.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(name))
+        self.write_version(name, out, version, partition_by)
+        self.commit(name, version, df.schema)
+        return version
+
+    publish = overwrite
 
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Appends ``df`` by the target's column names, in the target's order.
+        """Appends ``df`` to the current version by the target's column names, in its order.
 
         Extra columns are dropped; a target column missing from ``df`` is an error.
         """
-        target = self.schemas.get(name) or self.read(name).schema
+        current = self.current_version(name)
+        if current is None:
+            raise FileNotFoundError(f"cannot append to {name}: it does not exist under {self.root}")
+        version, target = current
         missing = [f.name for f in target.fields if f.name not in df.columns]
         if missing:
             raise ValueError(f"cannot append to {name}: missing columns {missing}")
         rows = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
-        rows.write.mode("append").partitionBy(*partition_by).parquet(self.path(name))
+        rows.write.mode("append").partitionBy(*partition_by).parquet(self.version_path(name, version))
 
     def append_checked(
         self,
@@ -144,26 +164,11 @@ class PanelStore:
         self.append(name, df, partition_by)
         return WriteReport(name, -1)
 
-    # Versioned publish -------------------------------------------------------
-
-    def publish(self, name: str, df: DataFrame, version: str | None = None, partition_by: Sequence[str] = ()) -> str:
-        """Replaces ``name`` by a new complete version; returns the version id.
-
-        The rows go to a fresh version folder first; only after that write has
-        finished is a one-row commit record appended. Readers follow the latest
-        commit, so they see the previous version until the new one is complete.
-        A crash before the commit leaves an unreferenced folder, and rerunning
-        rewrites a version from scratch, so no row is ever published twice.
-        """
-        version = version or new_version()
-        self.schemas[name] = df.schema
-        self.write_version(name, df, version, partition_by)
-        self.commit(name, version, df.schema)
-        return version
+    # Versions ------------------------------------------------------------------
 
     def write_version(self, name: str, df: DataFrame, version: str, partition_by: Sequence[str] = ()) -> None:
-        """Writes one version's rows (not yet visible to readers)."""
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{self.path(name)}/{VERSION}={version}")
+        """Writes one version's rows into a new folder (not visible to readers until committed)."""
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(self.version_path(name, version))
 
     def commit(self, name: str, version: str, schema: T.StructType) -> None:
         """Makes ``version`` the current one with an append-only commit record.
@@ -188,15 +193,7 @@ class PanelStore:
             return None
         return row["version"], T.StructType.fromJson(json.loads(row["schema"]))
 
-    def read_published(self, name: str) -> DataFrame:
-        """The rows of the latest committed version of ``name``, in its declared column order."""
-        current = self.current_version(name)
-        if current is None:
-            raise FileNotFoundError(f"{name} has no published version under {self.root}")
-        version, schema = current
-        df = self.spark.read.schema(schema).parquet(f"{self.path(name)}/{VERSION}={version}")
-        return df.select(*schema.fieldNames())
-
+    read_published = read
 
 def new_version() -> str:
     """A unique, time-ordered version id."""

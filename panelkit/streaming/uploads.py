@@ -7,17 +7,20 @@ each micro-batch goes through the same parser and per-file acceptance as the
 batch loader: accepted uploads are appended to the raw panel, rejected ones to
 a reject report.
 
-Exactly once: the stream's checkpoint records which files each batch read;
-the sink writes a batch's rows to a folder named after the batch id and
-replaces that folder on a replay. A stop at any point followed by a restart
-therefore re-runs at most the unfinished batch, over the same files, and
-overwrites its partial output: no loss and no repeats. A file delivered
-again under a new upload id is new input and is loaded again.
+Exactly once: the stream's checkpoint records which files each batch read.
+The sink writes a batch's rows to a fresh attempt folder under its batch id
+and then appends a commit record (batch id, attempt); readers take, per batch,
+only the latest committed attempt. A stop at any point followed by a restart
+re-runs at most the unfinished batch over the same files, and whatever an
+earlier attempt left behind is simply not read: no loss and no repeats, and
+nothing is deleted. A file delivered again under a new upload id is new input
+and is loaded again.
 """
 
 from __future__ import annotations
 
 import logging
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +30,7 @@ from pyspark.sql.utils import AnalysisException
 
 from panelkit import preset
 from panelkit.sources import csv_records
+from panelkit.sources.tables import COMMITS, new_version
 
 log = logging.getLogger(__name__)
 
@@ -53,8 +57,8 @@ def upload_stream(spark: SparkSession, source: str, max_files_per_trigger: int =
 class RawPanelSink:
     """``foreachBatch`` sink: accepted uploads to ``raw_path``, rejects to ``reject_path``.
 
-    Output folders are named ``batch_id=<id>`` and replaced as a whole, which
-    makes a replayed batch idempotent.
+    Each attempt at a batch writes ``batch_id=<id>/attempt=<new id>`` folders and
+    then commits them, which makes a replayed batch idempotent for readers.
     """
 
     def __init__(self, raw_path: str, reject_path: str):
@@ -63,10 +67,15 @@ class RawPanelSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        attempt = new_version()
         rows = csv_records.accepted_rows(batch, keep_upload_id=True)
-        rows.write.mode("overwrite").parquet(f"{self.raw_path}/batch_id={batch_id}")
+        rows.write.mode("errorifexists").parquet(f"{self.raw_path}/batch_id={batch_id}/attempt={attempt}")
         report = csv_records.load_report(batch).where(F.col("status") == "rejected")
-        report.write.mode("overwrite").parquet(f"{self.reject_path}/batch_id={batch_id}")
+        report.write.mode("errorifexists").parquet(f"{self.reject_path}/batch_id={batch_id}/attempt={attempt}")
+        record = batch.sparkSession.createDataFrame(
+            [(batch_id, attempt, datetime.now(timezone.utc))], "batch_id long, attempt string, committed_at timestamp"
+        )
+        record.coalesce(1).write.mode("append").parquet(f"{self.raw_path}/{COMMITS}")
         rejected = report.select("upload_id", "file_name", "reason").collect()
         for r in rejected:
             log.warning("upload %s (%s) rejected: %s", r["upload_id"], r["file_name"], r["reason"])
@@ -98,7 +107,12 @@ def read_ingested(spark: SparkSession, raw_path: str) -> DataFrame:
     """The raw rows ingested so far, each tagged with its ``upload_id``."""
     schema = T.StructType([*preset.RAW_SCHEMA.fields, T.StructField("upload_id", T.LongType())])
     try:
-        df = spark.read.parquet(raw_path)
+        commits = spark.read.parquet(f"{raw_path}/{COMMITS}")
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    return df.select(*schema.fieldNames())
+    # One path per committed batch: the commit log is as small as the batch count.
+    latest = commits.groupBy("batch_id").agg(F.max_by("attempt", "committed_at").alias("attempt")).collect()
+    paths = [f"{raw_path}/batch_id={r['batch_id']}/attempt={r['attempt']}" for r in latest]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())

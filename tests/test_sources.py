@@ -99,7 +99,7 @@ class TestStore:
         batch = batch.select("extra", *reversed(batch.columns[:-1]))
         store.append("curated_usage", batch, ["period_date"])
         store.append("curated_usage", batch, ["period_date"])
-        out = store.read("curated_usage", preset.CURATED_SCHEMA)
+        out = store.read("curated_usage")
         assert out.columns == preset.CURATED_COLUMNS and out.count() == 4
         with pytest.raises(ValueError):
             store.append("curated_usage", batch.drop("owner"))
@@ -109,14 +109,14 @@ class TestStore:
         store.create("curated_usage", preset.CURATED_SCHEMA, ["period_date"])
         report = store.append_checked("curated_usage", self.curated_batch(spark, ["a", None]), partition_by=["period_date"])
         assert report.refused and "hh_id=1" in report.reason
-        assert store.read("curated_usage", preset.CURATED_SCHEMA).count() == 0
+        assert store.read("curated_usage").count() == 0
         good, bad = split_required(self.curated_batch(spark, ["a", None]))
         assert (good.count(), bad.count()) == (1, 1)
 
     def test_publish_survives_interruption_and_reruns(self, spark, scratch):
         store = PanelStore(spark, scratch)
         first = self.curated_batch(spark, ["a", "b", "c"])
-        store.publish("curated_usage", first, "v1", partition_by=["period_date"])
+        store.publish("curated_usage", first, partition_by=["period_date"], version="v1")
         # a run that stopped after writing its rows but before committing
         store.write_version("curated_usage", self.curated_batch(spark, ["x"]), "v2")
         assert sorted(r.hh_id for r in store.read_published("curated_usage").collect()) == ["a", "b", "c"]
@@ -128,10 +128,10 @@ class TestStore:
     def test_partitioned_write_keeps_order(self, spark, scratch):
         store = PanelStore(spark, scratch)
         df = self.curated_batch(spark, ["b", "a", "c"])
-        store.overwrite("t", df, partition_by=["period_date"], cluster_by=["zipcode", "mozip", "hh_id"])
-        back = store.read("t", df.schema)
+        v = store.overwrite("t", df, partition_by=["period_date"], cluster_by=["zipcode", "mozip", "hh_id"])
+        back = store.read("t")
         assert back.columns == df.columns and sorted(back.collect()) == sorted(df.collect())
-        assert os.path.isdir(os.path.join(scratch, "t", "period_date=2010-04-01"))
+        assert os.path.isdir(os.path.join(scratch, "t", f"version={v}", "period_date=2010-04-01"))
 
 
 class TestStreamIngest:
