@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from panelkit import preset
 from panelkit.functions.columns import count_where, flags_set
+from panelkit.operators.joins import lookup_join
 
 
 def dq_suite(
@@ -77,12 +78,18 @@ def duplicate_keys(
     """Keys held by two or more rows: row count and distinct rows among them.
 
     Rows with a NULL key part are ignored; NULLs are equal when rows are
-    compared. Two aggregations: first whole rows (collapsing exact repeats
-    map-side, however hot one row is), then keys over those distinct rows.
+    compared. Plan: rows per key first, which shuffles only the key columns
+    (partially aggregated); then only the rows of repeated keys, found by a
+    size-checked semi join, are grouped as whole rows (exact repeats collapse
+    map-side, however hot one row is) and counted per key. The full table is
+    never shuffled row by row.
     """
     keys = list(keys)
     columns = list(columns or df.columns)
-    distinct_rows = df.na.drop(subset=keys).groupBy(*columns).agg(F.count("*").alias("_c"))
+    keyed = df.na.drop(subset=keys)
+    repeated = keyed.groupBy(*keys).agg(F.count("*").alias("_n")).where(F.col("_n") > 1).select(*keys).persist()
+    rows = lookup_join(keyed, repeated, on=keys, how="left_semi", small_rows=repeated.count())
+    distinct_rows = rows.groupBy(*columns).agg(F.count("*").alias("_c"))
     return (
         distinct_rows.groupBy(*keys)
         .agg(F.sum("_c").alias("n"), F.count("*").alias("n_distinct"))
