@@ -11,6 +11,7 @@ from panelkit import preset
 from panelkit.functions.columns import pearson
 from panelkit.operators import impute, insights, quality, sampling, staging
 from panelkit.operators.quantiles import exact_percentiles
+from tests.compare import assert_same_rows
 
 CASCADE_SCHEMA = "hh_id string, year bigint, month bigint, zipcode string, mozip string, lusage double"
 
@@ -114,6 +115,14 @@ class TestCascade:
         assert r.lusage is None and r.was_imputed is True
         assert impute.cascade_fill_report(df).first().tier is None
 
+    def test_large_group_path_gives_the_same_fill(self, spark, data_root):
+        from panelkit.plans.inputs import strict_staging
+
+        staged = strict_staging(spark, f"{data_root}/sf0.001")
+        small = impute.cascade_fill_report(staged).collect()
+        forced = impute.cascade_fill_report(staged, max_group_values=5, buckets=4).collect()
+        assert_same_rows(forced, small, rel=0.0, digits=12)
+
     def test_unchanged_by_partitioning(self, spark):
         df = spark.createDataFrame(self.ROWS * 3, CASCADE_SCHEMA)
         a = sorted(impute.impute_median_cascade(df).collect())
