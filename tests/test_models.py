@@ -179,7 +179,7 @@ class TestPolicy:
 
 
 class TestExactSolver:
-    def reference(self, spark, alpha, many_values=False):
+    def numpy_inputs(self, spark, alpha, many_values=False):
         df = panel(spark)
         if many_values:
             # a category with more values than the dense block takes, and one wider still
@@ -194,7 +194,7 @@ class TestExactSolver:
 
     @pytest.mark.parametrize("many_values", [False, True])
     def test_ridge_matches_closed_form(self, spark, many_values):
-        df, fit, lab, X, y = self.reference(spark, 1.0, many_values)
+        df, fit, lab, X, y = self.numpy_inputs(spark, 1.0, many_values)
         Xc, yc = X - X.mean(0), y - y.mean()
         w = np.linalg.solve(Xc.T @ Xc + np.eye(X.shape[1]), Xc.T @ yc)
         b = y.mean() - X.mean(0) @ w
