@@ -69,6 +69,8 @@ class PanelStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Versions this instance committed itself, so it need not reread the log.
+        self._committed: dict[str, tuple[str, T.StructType]] = {}
 
     # Paths and reads -------------------------------------------------------
 
@@ -181,9 +183,16 @@ class PanelStore:
             "version string, committed_at timestamp, schema string",
         )
         record.coalesce(1).write.mode("append").parquet(f"{self.path(name)}/{COMMITS}")
+        self._committed[name] = (version, schema)
 
     def current_version(self, name: str) -> tuple[str, T.StructType] | None:
-        """The latest committed version of ``name`` and its schema, or None."""
+        """The latest committed version of ``name`` and its schema, or None.
+
+        A version this instance committed is known without reading the log;
+        other tables (or a new instance after a restart) read it.
+        """
+        if name in self._committed:
+            return self._committed[name]
         try:
             commits = self.spark.read.parquet(f"{self.path(name)}/{COMMITS}")
         except AnalysisException:
