@@ -9,6 +9,8 @@ from panelkit.plans import sql as ref
 from tests.compare import assert_same_rows, duck_rows
 
 CASES = [
+    (publish.stage_and_store, ref.STAGE_USAGE_STRICT, False),
+    (publish.stage_permissive_and_store, ref.STAGE_USAGE_PERMISSIVE, False),
     (publish.median_impute_publish, ref.MEDIAN_CURATED, False),
     (publish.publish_curated_restart, ref.PUBLISHED_CURATED, False),
     (publish.append_curated, ref.APPENDED_TWICE, False),
