@@ -62,6 +62,7 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     n_rows = rows.count()
     counts = features.value_counts(rows).persist()
     fills = features.FeatureFills.fit(rows, counts=counts, max_group_hint=n_rows)
+    rows.unpersist()
     # After the fill each category takes exactly the values it had (its mode is one of them).
     vocab = counts.select("feature", "value")
     return features.feature_entries(staged, fills, vocab)
