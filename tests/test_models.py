@@ -244,3 +244,12 @@ class TestExactSolver:
             + fit.categorical["flag"][mode_flag]
         )
         assert got == pytest.approx(want, abs=1e-12)
+
+
+def test_policy_view_is_published(spark):
+    # made-up principal for the test
+    df = spark.createDataFrame([("h1", "Z001")], "hh_id string, zipcode string")
+    name = policy.view_name("curated_usage", "group:Test-Team@example.org")
+    assert name == "curated_usage__group_test_team_example_org"
+    policy.publish_view(df, name)
+    assert spark.table(name).count() == 1

@@ -246,3 +246,25 @@ class TestSampling:
         df = spark.range(50)
         assert sampling.capped_extract(df, 20).count() == 20
         assert sampling.capped_extract(df, 100).count() == 50
+
+
+def test_household_coverage_counts_months_once(spark):
+    import datetime as dt
+
+    rows = [
+        ("h1", dt.date(2010, 4, 1)), ("h1", dt.date(2010, 4, 1)), ("h1", dt.date(2011, 8, 1)),
+        ("h2", dt.date(2010, 5, 1)), (None, dt.date(2010, 5, 1)),
+    ]
+    df = spark.createDataFrame(rows, "hh_id string, period_date date")
+    got = {r.hh_id: (r.n_months, r.n_missing, r.n_rows) for r in quality.household_coverage(df).collect()}
+    assert got == {"h1": (2, 8, 3), "h2": (1, 9, 1)}
+
+
+def test_mozip_kinds(spark):
+    rows = [
+        ("Z001", 2010, 4, "Z001-2010-04"), ("Z001", 2010, 4, "Z001-2010-04 "), ("Z001", 2010, 4, "z001-2010-04"),
+        ("Z001", 2010, 4, "Z001-2010-05"), ("Z001", 2010, 4, "Q9"), ("Z001", 2010, 4, None),
+    ]
+    df = spark.createDataFrame(rows, "zipcode string, year bigint, month bigint, mozip string")
+    kinds = [r.kind for r in df.select(quality.mozip_kind().alias("kind")).collect()]
+    assert kinds == ["ok", "whitespace", "case", "period", "other", None]
