@@ -105,7 +105,9 @@ class PanelStore:
         """Creates an empty table with ``schema`` unless one exists; True if created."""
         if self.exists(name):
             return False
-        self.overwrite(name, self.spark.createDataFrame([], schema), partition_by)
+        version = new_version()
+        self.write_version(name, self.spark.createDataFrame([], schema), version, partition_by)
+        self.commit(name, version, schema)
         return True
 
     def overwrite(
