@@ -28,3 +28,17 @@ def test_cascade_has_no_python_and_no_wide_shuffle(spark, data_root):
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in text
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_lookup_join_order_and_size_check(spark):
+    from panelkit.operators.joins import lookup_join
+
+    big = spark.createDataFrame([(1, "a", 2.0), (2, "b", 3.0)], "x long, k string, y double")
+    small = spark.createDataFrame([("a", 10)], "k string, w long")
+    joined = lookup_join(big, small, on="k", how="left")
+    assert joined.columns == ["x", "k", "y", "w"]
+    assert "BroadcastHashJoin" in plan_text(joined)
+    semi = lookup_join(big, small, on="k", how="left_semi")
+    assert semi.columns == big.columns and semi.count() == 1
+    unbounded = lookup_join(big, small, on="k", how="left", limit=0)
+    assert "broadcast" not in unbounded._jdf.queryExecution().logical().toString().lower()
