@@ -237,6 +237,12 @@ class TestSampling:
         assert sorted(a) != sorted(c)
         assert len(sampling.seeded_sample(df, 10_000, 42).collect()) == 500
 
+    def test_threshold_retry_gives_the_same_rows(self, spark):
+        df = spark.createDataFrame([(i, float(i % 13)) for i in range(400)], "k long, v double")
+        wide = sampling.seeded_sample(df, 50, 7).collect()
+        tight = sampling.seeded_sample(df, 50, 7, oversample=0.05).collect()
+        assert len(tight) == 50 and sorted(wide) == sorted(tight)
+
     def test_repeats_are_distinct_occurrences(self, spark):
         df = spark.createDataFrame([(1, 1.0)] * 5 + [(2, 2.0)], "k long, v double")
         got = sampling.seeded_sample(df, 4, 42).collect()
