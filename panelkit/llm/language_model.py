@@ -3,7 +3,7 @@
 A word's probability is that of its class given the words before it, times its share
 of the class. Classes follow from a word's last letters, so words never seen have
 one too. The class is predicted by a softmax over hashed features: the previous
-word, the previous two, and the second and third word back on their own (skips).
+word, the previous two, and the second word back on its own (a skip).
 
 *Counts.* Words are counted over all training texts. The most frequent ones form a
 table of fixed size that every task holds; occurrences of all others are joined to
@@ -31,9 +31,9 @@ from panelkit.llm.graph import saved
 from panelkit.llm.toxicity import hash_fold
 from panelkit.llm.words import LOWER, hash_spans, mix, slices, split_words
 
-CLASSES = 64
+CLASSES = 16
 FEATURES = 1 << 14
-CONTEXTS = 4
+CONTEXTS = 3
 BATCH = 4096
 RATE = 0.3
 FREQUENT = 1 << 18
@@ -73,20 +73,20 @@ def context_features(ids: np.ndarray, first: np.ndarray) -> np.ndarray:
         shifted[k:] = ids[:-k] if k < len(ids) else ids[:0]
         return np.where(place >= k, shifted, np.uint64(1))
 
-    one, two, three = back(1), back(2), back(3)
-    parts = [one, one * np.uint64(31) + two, two, three]
+    one, two = back(1), back(2)
+    parts = [one, one * np.uint64(31) + two, two]
     salted = [mix(x + np.uint64(0x9E3779B97F4A7C15 * (i + 1) % (1 << 64))) for i, x in enumerate(parts)]
-    return np.stack([x >> np.uint64(50) for x in salted], axis=1).astype(np.int32)
+    return np.stack([x >> np.uint64(50) for x in salted], axis=1).astype(np.int16)
 
 
 def class_chances(weights: np.ndarray, features: np.ndarray, bias: np.ndarray) -> np.ndarray:
     """Probability of every class (columns) for each feature row."""
-    z = bias + weights[features[:, 0]]
+    z = weights.take(features[:, 0], axis=0)
     for k in range(1, CONTEXTS):
-        z += weights[features[:, k]]
-    z -= z.max(axis=1, keepdims=True)
-    np.exp(z, out=z)
-    z /= z.sum(axis=1, keepdims=True)
+        z += weights.take(features[:, k], axis=0)
+    z += bias
+    np.exp(np.minimum(z, 60, out=z), out=z)
+    z /= (z @ np.ones(CLASSES, np.float32))[:, None]
     return z
 
 
@@ -98,7 +98,7 @@ def gradient_step(weights: np.ndarray, squares: np.ndarray, features: np.ndarray
     order = np.argsort(flat, kind="stable")
     at = np.flatnonzero(np.diff(flat[order], prepend=-1))
     touched = flat[order][at]
-    total = np.add.reduceat(error[order // CONTEXTS], at, axis=0)
+    total = np.add.reduceat(error.take(order // CONTEXTS, axis=0), at, axis=0)
     squares[touched] += np.einsum("ij,ij->i", total, total) / CLASSES
     weights[touched] -= total * (RATE / np.sqrt(squares[touched] + 1))[:, None]
 
