@@ -31,7 +31,7 @@ from panelkit.llm.graph import saved
 from panelkit.llm.toxicity import hash_fold
 from panelkit.llm.words import LOWER, hash_spans, mix, slices, split_words
 
-CLASSES = 16
+CLASSES = 32
 FEATURES = 1 << 14
 CONTEXTS = 3
 BATCH = 4096
