@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkit.llm import language_model, quality, secrets, sharding, simhash, toxicity
+from panelkit.llm import (
+    decontamination, language_model, pieces, privacy, quality, secrets, sharding, simhash, toxicity,
+)
 
 SHARDS = [f"shard-{i:03d}" for i in range(256)]
 
@@ -29,6 +33,26 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(table(spark, folder, "documents"))
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data, and terms that disclose it, in every document as spans."""
+    return privacy.find_personal_data(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a passage nearly the same as a benchmark item, with that item."""
+    return decontamination.leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def piece_model() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document and whether they decode to the same text."""
+    return pieces.encode(table(spark, folder, "documents").select("doc_id", "text"), piece_model())
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Text measures of every document and whether it passes the fixed and adaptive rules."""
     return quality.assess(table(spark, folder, "documents"))
