@@ -141,12 +141,15 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", size
 
 
 def drop_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Keeps one row of each component: the one with the smallest key.
+    """Keeps one row of each component: the one with the smallest key, rows without a key last.
 
-    Among rows that repeat that key, one with the component's smallest (fingerprint, text
-    hash) stays. Columns and their order are those of ``df``.
+    Rows that repeat a key are told apart by a 128-bit hash of all their columns. Columns and
+    their order are those of ``df``.
     """
-    found = near_duplicates(df, key, text)
-    keep = found.where(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("_keep")).distinct()
-    rest = df.join(keep, df[key].eqNullSafe(keep["_keep"]), "left_semi")
-    return rest.dropDuplicates([key])
+    hashes = ["_hash_a", "_hash_b"]
+    marked = df.select("*", F.xxhash64(*df.columns).alias(hashes[0]), F.xxhash64(F.lit(1), *df.columns).alias(hashes[1]))
+    rank = F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), *hashes)
+    found = near_duplicates(marked.select(rank.alias("_rank"), F.col(text).alias("text")), "_rank", "text")
+    keep = found.where(F.col("_rank") == F.col("component_id")).select(*[F.col("_rank")[h].alias(h) for h in hashes])
+    # The join brings rows with equal hashes together, so dropping repeats needs no further shuffle.
+    return marked.join(keep, hashes, "left_semi").dropDuplicates(hashes).select(*df.columns)
