@@ -8,8 +8,6 @@ join falls back to a shuffle join, where adaptive execution splits skewed keys.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +15,6 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    """Join condition that treats NULL keys as equal (still an equi-join key)."""
-    conds = [left[k].eqNullSafe(right[k]) for k in keys]
-    return reduce(lambda a, b: a & b, conds)
-
-
 def lookup_join(
     big: DataFrame,
     small: DataFrame,
@@ -46,8 +38,3 @@ def lookup_join(
         extra = [] if how in ("left_semi", "semi", "left_anti", "anti") else [c for c in small.columns if c not in keys]
         out = out.select(*big.columns, *extra)
     return out
-
-
-def with_constant_key(df: DataFrame, name: str = "_one") -> DataFrame:
-    """Adds a constant column so that a one-row table can be equi-joined."""
-    return df.withColumn(name, F.lit(0))

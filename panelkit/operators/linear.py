@@ -48,6 +48,9 @@ INTERCEPT = "intercept"
 class NoLabelledRowsError(ValueError):
     """There is nothing to train on: no row has a label."""
 
+# Share of the largest eigenvalue below which a direction of the scaled system counts as undetermined.
+NULL_TOLERANCE = 1e-10
+
 
 @dataclass
 class LinearModel:
@@ -212,7 +215,7 @@ def fit_linear(
     if alpha > 0:
         w_z = np.linalg.solve(system, rhs)
     else:
-        w_z = np.linalg.lstsq(system, rhs, rcond=None)[0]
+        w_z = smallest_minimiser(system, rhs, np.diag(zz), inv[:, None] * bz if m else np.zeros((0, q)), inv * by if m else np.zeros(0))
     w_big = inv * (by - bz @ w_z) if m else np.zeros(0)
 
     numeric_coef = {c: float(w_z[1 + i]) for i, c in enumerate(nums)}
@@ -229,6 +232,27 @@ def fit_linear(
     return LinearModel(fills, intercept, numeric_coef, categorical_coef, n)
 
 
+def smallest_minimiser(
+    system: np.ndarray, rhs: np.ndarray, sizes: np.ndarray, means: np.ndarray, offsets: np.ndarray
+) -> np.ndarray:
+    """The solution of ``system w = rhs`` with the smallest sum of squared weights, the first (intercept) excluded.
+
+    The weights ``offsets - means @ w`` of the eliminated category count too. ``sizes`` are the
+    columns' own squared lengths; dividing by them first keeps a rare value as visible as a common one.
+    """
+    scale = 1 / np.sqrt(np.where(sizes > 0, sizes, 1.0))
+    values, vectors = np.linalg.eigh(system * scale * scale[:, None])
+    free = values <= NULL_TOLERANCE * values.max()
+    kept = vectors[:, ~free]
+    w = scale * (kept @ ((kept.T @ (scale * rhs)) / values[~free]))
+    if free.any():
+        # Along these directions predictions stay the same and only the weights' size changes.
+        flat = scale[:, None] * vectors[:, free]
+        moves = np.vstack([flat[1:], -means @ flat])
+        w -= flat @ np.linalg.lstsq(moves, np.concatenate([w[1:], offsets - means @ w]), rcond=None)[0]
+    return w
+
+
 def cross_products(df: DataFrame) -> np.ndarray:
     """``X'X`` of the all-double DataFrame ``df``, summed over every row.
 

@@ -35,7 +35,6 @@ log = logging.getLogger(__name__)
 # Values of one group (or one narrowed interval) that one task may hold.
 MAX_GROUP_VALUES = 1_000_000
 BUCKETS = 4096
-MAX_ROUNDS = 32
 
 
 def exact_percentiles(
@@ -48,7 +47,6 @@ def exact_percentiles(
     count_name: str = "n_observed",
     max_group_values: int = MAX_GROUP_VALUES,
     buckets: int = BUCKETS,
-    max_rounds: int = MAX_ROUNDS,
     max_group_hint: int | None = None,
 ) -> DataFrame:
     """Exact interpolated percentiles of ``value`` per group of ``keys``.
@@ -83,19 +81,25 @@ def exact_percentiles(
     else:
         largest = stats.agg(F.max("_n")).first()[0] or 0
 
-    if largest <= max_group_values:
-        # Every group fits in one task: the built-in exact aggregate. Without
-        # keys it is a global aggregate, which yields one row even on no input.
+    def built_in(rows: DataFrame) -> DataFrame:
+        # Without keys it is a global aggregate, which yields one row even on no input.
         aggs = [
             F.count("_v").alias(count_name),
             F.percentile("_v", F.array(*[F.lit(p) for p in probs])).alias("_ps"),
         ]
-        out = vals.agg(F.lit(0).alias("_grp"), *aggs) if grouped else vals.groupBy(*keys).agg(*aggs)
-        out = out.select(
-            *keys, count_name, *[F.col("_ps")[i].alias(nm) for i, nm in enumerate(names)]
-        )
+        out = rows.agg(F.lit(0).alias("_grp"), *aggs) if grouped else rows.groupBy(*keys).agg(*aggs)
+        return out.select(*keys, count_name, *[F.col("_ps")[i].alias(nm) for i, nm in enumerate(names)])
+
+    if largest <= max_group_values:
+        out = built_in(vals)
     else:
-        out = _refined(vals, stats, keys, probs, names, count_name, max_group_values, buckets, max_rounds)
+        # Only groups too large for one task are narrowed by bucket counts.
+        large = stats.where(F.col("_n") > max_group_values)
+        side = large.select(*[F.col(k).alias(f"_l{i}") for i, k in enumerate(keys)]).persist()
+        same = [F.col(k).eqNullSafe(F.col(f"_l{i}")) for i, k in enumerate(keys)]
+        out = _refined(vals.join(side, same, "left_semi"), large, keys, probs, names, count_name, max_group_values, buckets)
+        if not grouped:
+            out = out.unionByName(built_in(vals.join(side, same, "left_anti")))
 
     if grouped:
         out = out.drop("_grp")
@@ -111,7 +115,7 @@ def _positions(probs: Sequence[float]):
     ]
 
 
-def _refined(vals, stats, keys, probs, names, count_name, limit, buckets, max_rounds):
+def _refined(vals, stats, keys, probs, names, count_name, limit, buckets):
     # Each round's state is checkpointed to the shared folder: it is small, and
     # cutting its lineage keeps the plan from growing with every round.
     shared_root(vals.sparkSession)
@@ -133,15 +137,12 @@ def _refined(vals, stats, keys, probs, names, count_name, limit, buckets, max_ro
         .checkpoint()
     )
 
-    rounds = 0
+    # Smallest and largest value of an interval never share a bucket, so every round narrows it.
     while True:
         need = state.where(~F.col("_done") & (F.col("_cnt") > limit))
         n_need = need.count()
-        if n_need == 0 or rounds >= max_rounds:
-            if n_need:
-                log.warning("exact_percentiles: %d ranks still above %d values after %d rounds", n_need, limit, rounds)
+        if n_need == 0:
             break
-        rounds += 1
         bounds = need.select(*keys, "_r", "_lo", "_hi", "_below")
         side = F.broadcast(bounds) if n_need <= BROADCAST_ROW_LIMIT else bounds
         cand = (
@@ -150,9 +151,10 @@ def _refined(vals, stats, keys, probs, names, count_name, limit, buckets, max_ro
             .where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
             .select(*[F.col(f"b.{k}").alias(k) for k in keys], "_r", "_v", "_lo", "_hi", "_below")
         )
-        width = F.col("_hi") - F.col("_lo")
+        # Halves keep the width of the widest intervals finite.
+        width = F.col("_hi") / 2 - F.col("_lo") / 2
         bucket = F.least(
-            F.floor((F.col("_v") - F.col("_lo")) / width * F.lit(float(buckets))).cast("long"),
+            F.floor((F.col("_v") / 2 - F.col("_lo") / 2) / width * F.lit(float(buckets))).cast("long"),
             F.lit(buckets - 1).cast("long"),
         )
         counts = cand.groupBy(*keys, "_r", "_below", bucket.alias("_b")).agg(

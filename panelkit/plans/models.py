@@ -18,7 +18,8 @@ from panelkit.operators import features, linear, regression
 from panelkit.operators.impute import with_cascade
 from panelkit.operators.insights import describe
 from panelkit.operators.sampling import seeded_sample
-from panelkit.plans.inputs import strict_staging
+from panelkit.operators.staging import stage_strict
+from panelkit.plans.inputs import read_table, strict_staging
 from panelkit.plans.publish import default_store
 from panelkit.sources.models import ModelRegistry
 from panelkit.sources.tables import PanelStore
@@ -215,3 +216,20 @@ def linear_model_evaluate(spark: SparkSession, data_dir: str, name: str = preset
     model = reg.load_linear(f"{name}_all")
     scored = model.predict(rows, "prediction").select(F.col(preset.TARGET).alias("label"), "prediction")
     return regression.error_metrics(scored)
+
+
+def evaluate_stored_model(reg: ModelRegistry, name: str, rows: DataFrame) -> DataFrame:
+    """Error metrics of the stored model ``name`` over labelled rows; nothing is fitted."""
+    scored = reg.load_linear(name).predict(rows, "prediction").select(F.col(preset.TARGET).alias("label"), "prediction")
+    scored = scored.persist()
+    out = regression.error_metrics(scored)
+    return out.select(F.lit(scored.count()).cast("long").alias("n_eval"), *out.columns)
+
+
+def stored_model_evaluate(spark: SparkSession, data_dir: str, name: str = f"{preset.LINEAR_MODEL_NAME}_stored") -> DataFrame:
+    """Fits plain least squares on the raw panel and stores it, then evaluates the stored
+    model on newly delivered readings."""
+    reg = registry(spark, data_dir)
+    reg.save_linear(name, linear.fit_linear(labelled(spark, data_dir), alpha=0.0))
+    delivered = stage_strict(read_table(spark, data_dir, "usage_readings").select(*preset.RAW_COLUMNS))
+    return evaluate_stored_model(reg, name, delivered.where(F.col(preset.TARGET).isNotNull()))

@@ -27,7 +27,7 @@ from panelkit.operators.partitioning import spread
 from panelkit.operators.staging import stage_permissive, stage_strict
 from panelkit.plans.inputs import raw_usage, read_table, strict_staging
 from panelkit.session import shared_root
-from panelkit.sources import csv_records
+from panelkit.sources import csv_files, csv_records
 from panelkit.sources.tables import PanelStore, WriteReport, new_version, split_required
 
 log = logging.getLogger(__name__)
@@ -73,7 +73,7 @@ def run_median_job(
     writes = []
     if append_to_curated:
         store.create("curated_usage", preset.CURATED_SCHEMA, partition_by=["period_date"])
-        writes.append(store.append_checked("curated_usage", written, partition_by=["period_date"]))
+        writes.append(store.append_checked("curated_usage", written, partition_by=["period_date"], cluster_by=CLUSTER_KEYS))
     return JobResult(written, writes)
 
 
@@ -93,7 +93,7 @@ def append_curated(spark: SparkSession, data_dir: str, run_ts: datetime = preset
     batch = store.read("batch")
     store.create("curated_usage", preset.CURATED_SCHEMA, partition_by=["period_date"])
     for _ in range(2):
-        store.append("curated_usage", batch, partition_by=["period_date"])
+        store.append("curated_usage", batch, ["period_date"], CLUSTER_KEYS)
     return store.read("curated_usage")
 
 
@@ -101,7 +101,7 @@ def publish_curated(store: PanelStore, curated: DataFrame, version: str | None =
     """Quarantines rows with a NULL required column and publishes the rest by replacement."""
     good, bad = split_required(curated)
     store.overwrite("curated_quarantine", bad)
-    store.publish("curated_usage", good, partition_by=["period_date"], version=version)
+    store.publish("curated_usage", good, ["period_date"], CLUSTER_KEYS, version)
     return store.read_published("curated_usage")
 
 
@@ -148,6 +148,23 @@ def ingest_usage_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_raw(store, uploads(spark, data_dir)).output
 
 
+def load_csv_files(spark: SparkSession, location: str) -> DataFrame:
+    """Replaces the raw panel with the records of every good CSV file below ``location``.
+
+    The report of all files is stored as ``file_load_report``; rejected ones are logged.
+    """
+    store = default_store(spark, location, "csv-files")
+    parsed = csv_files.read_csv_files(spark, location)
+    store.overwrite("file_load_report", csv_files.file_report(parsed))
+    report = store.read("file_load_report")
+    rows = csv_files.accepted_records(parsed, report).withColumn(RAW_PARTITION, period_date())
+    store.overwrite("raw_usage", rows, partition_by=[RAW_PARTITION], cluster_by=CLUSTER_KEYS)
+    rejected = F.col("reason").isNotNull()
+    counts = report.agg(F.sum(F.when(~rejected, F.col("n_records"))).alias("rows"), F.count_if(rejected).alias("rejected")).first()
+    log.info("loaded %s rows; %s files rejected (see file_load_report)", counts["rows"] or 0, counts["rejected"])
+    return store.read("raw_usage").select(*preset.RAW_COLUMNS)
+
+
 def upload_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per delivered file: records, loaded or rejected, and why."""
     return csv_records.load_report(uploads(spark, data_dir))

@@ -23,4 +23,4 @@ def upload_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         store.path("_checkpoints/upload_ingest"),
     )
     query.awaitTermination()
-    return read_ingested(spark, raw_path)
+    return read_ingested(spark, raw_path, store.path("upload_rejects"))

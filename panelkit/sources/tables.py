@@ -69,8 +69,6 @@ class PanelStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Versions this instance committed itself, so it need not reread the log.
-        self._committed: dict[str, tuple[str, T.StructType]] = {}
 
     # Paths and reads -------------------------------------------------------
 
@@ -137,9 +135,18 @@ class PanelStore:
 
     publish = overwrite
 
-    def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def register(self, *names: str) -> None:
+        """Makes the current versions of the tables queryable by name in SQL."""
+        for name in names:
+            self.read(name).createOrReplaceTempView(name)
+
+    def append(
+        self, name: str, df: DataFrame, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
+    ) -> None:
         """Appends ``df`` to the current version by the target's column names, in its order.
 
+        Partition and cluster keys lay the new rows out as in :meth:`overwrite`.
+
         Extra columns are dropped; a target column missing from ``df`` is an error.
         """
         current = self.current_version(name)
@@ -150,6 +157,8 @@ class PanelStore:
         if missing:
             raise ValueError(f"cannot append to {name}: missing columns {missing}")
         rows = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
+        if keys := [*partition_by, *cluster_by]:
+            rows = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
         rows.write.mode("append").partitionBy(*partition_by).parquet(self.version_path(name, version))
 
     def append_checked(
@@ -158,6 +167,7 @@ class PanelStore:
         df: DataFrame,
         required: Sequence[str] = preset.REQUIRED_COLUMNS,
         partition_by: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
     ) -> WriteReport:
         """Appends unless a required column holds NULL; then refuses and leaves the table unchanged."""
         counts = null_counts(df, required)
@@ -165,7 +175,7 @@ class PanelStore:
             err = RequiredFieldError(name, counts)
             log.warning("%s", err)
             return WriteReport(name, 0, refused=True, reason=str(err))
-        self.append(name, df, partition_by)
+        self.append(name, df, partition_by, cluster_by)
         return WriteReport(name, -1)
 
     # Versions ------------------------------------------------------------------
@@ -185,16 +195,12 @@ class PanelStore:
             "version string, committed_at timestamp, schema string",
         )
         record.coalesce(1).write.mode("append").parquet(f"{self.path(name)}/{COMMITS}")
-        self._committed[name] = (version, schema)
 
     def current_version(self, name: str) -> tuple[str, T.StructType] | None:
         """The latest committed version of ``name`` and its schema, or None.
 
-        A version this instance committed is known without reading the log;
-        other tables (or a new instance after a restart) read it.
+        The log is read every time, since another store may have replaced the table.
         """
-        if name in self._committed:
-            return self._committed[name]
         try:
             commits = self.spark.read.parquet(f"{self.path(name)}/{COMMITS}")
         except AnalysisException:

@@ -1,8 +1,8 @@
 """Streaming ingest of CSV deliveries into the raw panel, exactly once.
 
 Delivered records arrive as Parquet files of delivery rows (``upload_id``,
-``file_name``, ``received_at``, ``line_no``, ``record``); each file holds
-whole uploads. A file-source stream picks new files up in arrival order, and
+``file_name``, ``received_at``, ``line_no``, ``record``); an upload
+may span several files. A file-source stream picks new files up in arrival order, and
 each micro-batch goes through the same parser and per-file acceptance as the
 batch loader: accepted uploads are appended to the raw panel, rejected ones to
 a reject report.
@@ -76,9 +76,7 @@ class RawPanelSink:
             [(batch_id, attempt, datetime.now(timezone.utc))], "batch_id long, attempt string, committed_at timestamp"
         )
         record.coalesce(1).write.mode("append").parquet(f"{self.raw_path}/{COMMITS}")
-        rejected = report.select("upload_id", "file_name", "reason").collect()
-        for r in rejected:
-            log.warning("upload %s (%s) rejected: %s", r["upload_id"], r["file_name"], r["reason"])
+        log.info("batch %s: %s uploads rejected (see %s)", batch_id, report.count(), self.reject_path)
         batch.unpersist()
 
 
@@ -103,16 +101,24 @@ def start_ingest(
     return writer.start()
 
 
-def read_ingested(spark: SparkSession, raw_path: str) -> DataFrame:
-    """The raw rows ingested so far, each tagged with its ``upload_id``."""
+def read_ingested(spark: SparkSession, raw_path: str, reject_path: str) -> DataFrame:
+    """The raw rows ingested so far, each tagged with its ``upload_id``.
+
+    An upload can reach the stream in several batches; if any of them found a bad record,
+    none of its rows are returned. Batches are read as one partitioned table and joined to
+    the commit log, so the number of batches never reaches the driver.
+    """
     schema = T.StructType([*preset.RAW_SCHEMA.fields, T.StructField("upload_id", T.LongType())])
     try:
         commits = spark.read.parquet(f"{raw_path}/{COMMITS}")
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    # One path per committed batch: the commit log is as small as the batch count.
-    latest = commits.groupBy("batch_id").agg(F.max_by("attempt", "committed_at").alias("attempt")).collect()
-    paths = [f"{raw_path}/batch_id={r['batch_id']}/attempt={r['attempt']}" for r in latest]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+    latest = commits.groupBy("batch_id").agg(F.max_by("attempt", "committed_at").alias("attempt"))
+    batch = [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
+
+    def committed(path: str, columns: list[T.StructField]) -> DataFrame:
+        rows = spark.read.schema(T.StructType([*columns, *batch])).parquet(path)
+        return rows.join(latest, ["batch_id", "attempt"], "left_semi")
+
+    rejected = committed(reject_path, [schema["upload_id"]]).select("upload_id").distinct()
+    return committed(raw_path, schema.fields).join(rejected, "upload_id", "left_anti").select(*schema.fieldNames())

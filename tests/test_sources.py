@@ -148,7 +148,7 @@ class TestStreamIngest:
             os.path.join(out, "ckpt"),
         )
         q.awaitTermination()
-        return sorted((r.hh_id, r.upload_id) for r in read_ingested(spark, os.path.join(out, "raw")).collect())
+        return sorted((r.hh_id, r.upload_id) for r in read_ingested(spark, os.path.join(out, "raw"), os.path.join(out, "rejects")).collect())
 
     def test_exactly_once_across_restarts(self, spark):
         landing = tempfile.mkdtemp(prefix="landing-")
