@@ -13,9 +13,11 @@ every encoded text is decoded again; the result says whether it came back unchan
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -29,8 +31,11 @@ UNIGRAM, BPE = 1, 2
 THREADS = "2"
 # Characters encoded at once in a task; an encoding takes about a hundred times the memory of its text.
 BATCH_CHARS = 1 << 19
-# Words whose ids a process remembers.
-CACHED_WORDS = 1 << 17
+# Words whose ids a process remembers, and the longest such word.
+CACHED_WORDS = 1 << 18
+CACHED_CHARS = 64
+# A word with the spaces before it, in normalised text.
+CHUNK = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
 PROBES = (
     "", " ", "a", "Hello world", "  two  spaces ", "tab\tnew\nline\r\n", "naïve café — ß", "漢字とかな",
@@ -98,6 +103,11 @@ def merges(pieces: list[tuple[str, float, int]]) -> list[tuple[str, str]]:
     return [(p[:i], p[i:]) for _, _, p in ranked for i in range(1, len(p)) if p[:i] in usable and p[i:] in usable]
 
 
+def crosses_words(model: Model) -> bool:
+    """Whether a piece may go on past the end of a word. If none does, words can be encoded one by one."""
+    return any(kind == USER_DEFINED or MARK in piece.lstrip(MARK) for piece, _, kind in model.pieces)
+
+
 def build_tokenizer(model: Model):
     """A tokenizer with the same ids as the SentencePiece model."""
     from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
@@ -107,7 +117,7 @@ def build_tokenizer(model: Model):
     unknown = kinds.index(UNKNOWN)
     fallback = BYTE in kinds
     if model.kind == BPE:
-        core = models.BPE({p: i for i, p in enumerate(names)}, merges(model.pieces), unk_token=names[unknown], fuse_unk=True, byte_fallback=fallback, cache_capacity=CACHED_WORDS)
+        core = models.BPE({p: i for i, p in enumerate(names)}, merges(model.pieces), unk_token=names[unknown], fuse_unk=True, byte_fallback=fallback)
     elif model.kind == UNIGRAM:
         core = models.Unigram([(p, s) for p, s, _ in model.pieces], unknown, fallback)
     else:
@@ -119,33 +129,68 @@ def build_tokenizer(model: Model):
     if model.dummy_prefix:
         steps.append(normalizers.Prepend(MARK))
     tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARK)])
-    if not any(MARK in p.lstrip(MARK) for p in names):
-        # No piece goes on past the end of a word, so words can be encoded (and remembered) one by one.
-        tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(f"{MARK}*[^{MARK}]+|{MARK}+"), "isolated")
+    if not crosses_words(model):
+        tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(CHUNK.pattern), "isolated")
     strip = [decoders.Strip(" ", 1, 0)] if model.dummy_prefix else []
     tokenizer.decoder = decoders.Sequence([decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse(), *strip])
     tokenizer.add_tokens([AddedToken(p, normalized=False) for p, _, kind in model.pieces if kind == USER_DEFINED])
     return tokenizer
 
 
-def mismatches(tokenizer, path: str, texts: list[str]) -> list[str]:
+class Encoder:
+    """Encodes batches of texts with a rebuilt tokenizer, each distinct word once while it is remembered."""
+
+    def __init__(self, model: Model) -> None:
+        from tokenizers import Tokenizer
+
+        self.tokenizer = build_tokenizer(model)
+        self.words: dict[str, list[int]] | None = None if crosses_words(model) else {}
+        self.plain = Tokenizer(self.tokenizer.model)  # for words that are normalised already
+        self.only_marks = model.dummy_prefix and not model.strip_spaces and not model.character_map
+
+    def normalize(self, text: str) -> str:
+        if self.only_marks:
+            return MARK + text.replace(" ", MARK)
+        return self.tokenizer.normalizer.normalize_str(text)
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """Ids of every text."""
+        if self.words is None:
+            return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        words = self.words
+        chunks = [CHUNK.findall(self.normalize(t)) if t else [] for t in texts]
+        new = list({c for part in chunks for c in part if c not in words})
+        words.update(zip(new, (e.ids for e in self.plain.encode_batch_fast(new, add_special_tokens=False))))
+        ids = [list(chain.from_iterable(map(words.__getitem__, part))) for part in chunks]
+        if len(words) > CACHED_WORDS:
+            words.clear()
+        for c in new:
+            if len(c) > CACHED_CHARS:
+                words.pop(c, None)
+        return ids
+
+    def decode(self, ids: list[list[int]]) -> list[str]:
+        """Text of every list of ids."""
+        return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+
+
+def mismatches(encoder: Encoder, path: str, texts: list[str]) -> list[str]:
     """The texts that the SentencePiece library encodes to other ids."""
     from sentencepiece import SentencePieceProcessor
 
     wanted = SentencePieceProcessor(model_file=path).encode(texts, num_threads=1)
-    found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    return [t for t, a, b in zip(texts, wanted, found) if a != b.ids]
+    return [t for t, a, b in zip(texts, wanted, encoder.encode(texts)) if a != b]
 
 
 @lru_cache(maxsize=2)
-def load_tokenizer(path: str):
-    """The tokenizer for a model file, once per process; raises if it disagrees with SentencePiece on the probes."""
+def load_encoder(path: str) -> Encoder:
+    """The encoder for a model file, once per process; raises if it disagrees with SentencePiece on the probes."""
     os.environ.setdefault("RAYON_NUM_THREADS", THREADS)
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "true")
-    tokenizer = build_tokenizer(read_model(path))
-    if wrong := mismatches(tokenizer, path, list(PROBES)):
+    encoder = Encoder(read_model(path))
+    if wrong := mismatches(encoder, path, list(PROBES)):
         raise ValueError(f"the rebuilt tokenizer differs from {os.path.basename(path)} on {wrong!r}")
-    return tokenizer
+    return encoder
 
 
 def groups(texts: list[str]) -> Iterator[list[str]]:
@@ -173,12 +218,12 @@ def encode(df: DataFrame, model_path: str, text: str = "text") -> DataFrame:
     others = [c for c in df.columns if c != text and c not in added]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(SparkFiles.get(name))
+        encoder = load_encoder(SparkFiles.get(name))
         for batch in batches:
             row = 0
             for texts in groups([t or "" for t in batch.column(len(others)).to_pylist()]):
-                ids = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-                back = tokenizer.decode_batch(ids, skip_special_tokens=False)
+                ids = encoder.encode(texts)
+                back = encoder.decode(ids)
                 columns = [
                     pa.array(ids, pa.list_(pa.int32())),
                     pa.array([len(i) for i in ids], pa.int64()),
@@ -199,10 +244,10 @@ def decode(df: DataFrame, model_path: str, ids: str = "token_ids", text: str = "
     others = [c for c in df.columns if c not in (ids, text)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(SparkFiles.get(name))
+        encoder = load_encoder(SparkFiles.get(name))
         for batch in batches:
             rows = batch.column(len(others)).to_pylist()
-            back = tokenizer.decode_batch([r or [] for r in rows], skip_special_tokens=False)
+            back = encoder.decode([r or [] for r in rows])
             texts = pa.array([None if r is None else t for r, t in zip(rows, back)], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts], [*others, text])
 
