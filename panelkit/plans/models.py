@@ -222,8 +222,10 @@ def evaluate_stored_model(reg: ModelRegistry, name: str, rows: DataFrame) -> Dat
     """Error metrics of the stored model ``name`` over labelled rows; nothing is fitted."""
     scored = reg.load_linear(name).predict(rows, "prediction").select(F.col(preset.TARGET).alias("label"), "prediction")
     scored = scored.persist()
-    out = regression.error_metrics(scored)
-    return out.select(F.lit(scored.count()).cast("long").alias("n_eval"), *out.columns)
+    return regression.error_metrics(scored).select(
+        F.lit(scored.count()).cast("long").alias("n_eval"),
+        "mean_absolute_error", "mean_squared_error", "median_absolute_error", "r2_score",
+    )
 
 
 def stored_model_evaluate(spark: SparkSession, data_dir: str, name: str = f"{preset.LINEAR_MODEL_NAME}_stored") -> DataFrame:
