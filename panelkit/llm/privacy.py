@@ -12,7 +12,7 @@ of their own.
    text are one piece of evidence.
 3. Candidate terms are counted in all documents: a filter of fixed size picks their
    occurrences in a second pass, and an exact join removes what it let through by chance.
-4. Occurrences of disclosing terms join the entities' own spans.
+4. A last pass finds the disclosing terms in all texts; they join the entities' own spans.
 """
 
 from __future__ import annotations
@@ -191,25 +191,23 @@ def disclosing_terms(found: DataFrame, documents: DataFrame, text: str = "text")
     bits = term_filter(candidates.select("term").distinct())
     if bits is None:
         return None
-    places = saved(
-        occurrences(documents, bits, text)
-        .join(candidates.select("term").distinct(), "term", "left_semi")
-        .groupBy("text_id", "term", "start", "end")
-        .agg(F.count("*").alias("copies"))
-    )
-    everywhere = places.groupBy("term").agg(F.sum("copies").alias("n_term"))
+    # Counted in each task before the shuffle, so frequent words cost one row per task.
+    everywhere = occurrences(documents, bits, text).groupBy("term").agg(F.count("*").alias("n_term"))
     sizes = pairs.select("entity", "context", "text_id").groupBy("entity", "context", "text_id").agg(F.count("*").alias("n"))
     per_entity = sizes.groupBy("entity").agg(F.sum("n").alias("n_entity"))
     total = float(documents.count())
     # PMI / information of the entity = log(p(e|t) / p(e)) / log(1 / p(e)); p(e|t) is the term's share next to the entity.
     p_entity = F.least(F.col("n_entity") / F.lit(2.0 * CONTEXT * total), F.lit(0.5))
     share = F.least(F.col("together") / F.col("n_term"), F.lit(1.0))
-    terms = (
+    terms = saved(
         candidates.join(everywhere, "term").join(per_entity, "entity")
         .where(F.log(share / p_entity) >= DISCLOSURE * -F.log(p_entity))
         .select("term").distinct()
     )
-    return places.join(terms, "term", "left_semi").select("text_id", "start", "end")
+    bits = term_filter(terms)
+    if bits is None:
+        return None
+    return occurrences(documents, bits, text).join(terms, "term", "left_semi").select("text_id", "start", "end")
 
 
 def find_personal_data(df: DataFrame, text: str = "text") -> DataFrame:
