@@ -111,6 +111,12 @@ def word_codes(words: list[str]) -> np.ndarray:
     return np.concatenate([[0], encode(np.frombuffer(" ".join([*words, ""]).encode(), np.uint8))]).astype(np.int32)
 
 
+def _values_of(words: list[str], weights: np.ndarray) -> np.ndarray:
+    """:func:`word_values` of a list of words, worked through in parts to keep the arrays small."""
+    parts = [word_values(word_codes(words[i : i + 20_000]), weights) for i in range(0, len(words), 20_000)]
+    return np.concatenate(parts)
+
+
 def features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Normalised subsequences of each word as (word, subsequence, value) triples in the order of words."""
     codes = word_codes(words)
@@ -124,12 +130,26 @@ def features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return row[order], index[order], value[order].astype(np.float32)
 
 
-def _kernel(words: list[str], landmarks: np.ndarray) -> np.ndarray:
-    """Kernel values of words (rows) with landmarks, given as one row per subsequence and one column per landmark."""
+def _landmark_table(landmarks: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(subsequences, place, table): the landmarks' subsequences, and one table row for each with a column per landmark.
+
+    ``place`` gives the row of every subsequence; those that no landmark has share the last row, which is empty.
+    """
+    word, index, value = features(landmarks)
+    subsequences = np.unique(index)
+    place = np.full(SYMBOLS**3, len(subsequences), np.int32)
+    place[subsequences] = np.arange(len(subsequences))
+    table = np.zeros((len(subsequences) + 1, len(landmarks)), np.float32)
+    np.add.at(table, (place[index], word), value)
+    return subsequences, place, table
+
+
+def _kernel(words: list[str], place: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
+    """Kernel values of words (rows) with the landmarks of a table (columns)."""
     out = np.zeros((len(words), landmarks.shape[1]), np.float32)
     for low in range(0, len(words), 1000):
         row, index, value = features(words[low : low + 1000])
-        part = landmarks[index]
+        part = landmarks[place[index]]
         part *= value[:, None]
         out[low + row[np.flatnonzero(np.diff(row, prepend=-1))]] = np.add.reduceat(part, np.flatnonzero(np.diff(row, prepend=-1)), axis=0)
     return out
@@ -171,33 +191,30 @@ def fit(documents: list[tuple[list[str], int]], seed: int = 1) -> ToxicityModel:
     # Landmarks: words that most toxic documents share, and as many random clean ones.
     shared = sorted(candidates, key=lambda w: (-found[w], w))[: LANDMARKS // 2]
     landmarks = shared + [clean[i] for i in rng.permutation(len(clean))[: LANDMARKS - len(shared)]]
-    rows, columns, values = features(landmarks)
-    dense = np.zeros((SYMBOLS**3, len(landmarks)), np.float32)
-    np.add.at(dense, (columns, rows), values)
-    scale, basis = np.linalg.eigh(_kernel(landmarks, dense).astype(np.float64))
+    subsequences, row, table = _landmark_table(landmarks)
+    scale, basis = np.linalg.eigh(_kernel(landmarks, row, table).astype(np.float64))
     useful = scale > 1e-6 * scale.max()
     whiten = basis[:, useful] / np.sqrt(scale[useful])
 
     negatives = [clean[i] for i in rng.permutation(len(clean))[:CLEAN_WORDS]]
-    place = {w: i for i, w in enumerate(candidates)}
-    positive_x, negative_x = _kernel(candidates, dense) @ whiten, _kernel(negatives, dense) @ whiten
+    negative_x = _kernel(negatives, row, table) @ whiten
     # First the words that toxic documents share most, then those that the machine finds most toxic.
     chosen = {max(words, key=lambda w: (found[w], w)) for words in toxic}
     weights = np.zeros(SYMBOLS**3)
     for _ in range(ROUNDS):
-        p = positive_x[[place[w] for w in sorted(chosen)]]
+        p = _kernel(sorted(chosen), row, table) @ whiten
         x = np.vstack([p, negative_x])
         y = np.r_[np.ones(len(p)), -np.ones(len(negative_x))]
         w = _svm(x, y, np.r_[np.full(len(p), 0.5 / len(p)), np.full(len(negative_x), 0.5 / len(negative_x))] * 1000)
-        value = positive_x @ w[:-1]
-        weights = dense @ (whiten @ w[:-1])
+        weights[subsequences] = table[:-1] @ (whiten @ w[:-1])
         # Clean words that come out most toxic join the negatives.
         known = set(negatives)
-        worst = [clean[i] for i in np.argsort(-word_values(word_codes(clean), weights))[:HARD_WORDS]]
+        worst = [clean[i] for i in np.argsort(-_values_of(clean, weights))[:HARD_WORDS]]
         worst = [w for w in worst if w not in known]
         negatives += worst
-        negative_x = np.vstack([negative_x, _kernel(worst, dense) @ whiten])
-        chosen = {max(words, key=lambda w: value[place[w]]) for words in toxic}
+        negative_x = np.vstack([negative_x, _kernel(worst, row, table) @ whiten])
+        value = dict(zip(candidates, _values_of(candidates, weights)))
+        chosen = {max(words, key=value.get) for words in toxic}
 
     offset = float(w[-1])
     values = document_value([" ".join(words) for words, _ in documents], weights, offset)
