@@ -223,14 +223,13 @@ def fit(documents: list[tuple[list[str], int]], seed: int = 1) -> ToxicityModel:
 
 
 def _sigmoid(value: np.ndarray, label: np.ndarray) -> tuple[float, float]:
-    """Slope and shift of the logistic curve from values to labels, both labels weighing the same."""
+    """Slope and shift of the logistic curve from values to labels; every document weighs the same, so scores follow the labels' shares."""
     x = np.stack([value, np.ones_like(value)], axis=1)
-    weight = np.where(label == 1, 0.5 / max(label.sum(), 1), 0.5 / max((1 - label).sum(), 1))
     w = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        grad = x.T @ (weight * (p - label)) + 1e-3 * w
-        hess = (x * (weight * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2)
+        grad = x.T @ (p - label) / len(x) + 1e-3 * w
+        hess = (x * (p * (1 - p))[:, None]).T @ x / len(x) + 1e-3 * np.eye(2)
         w = w - np.linalg.solve(hess, grad)
     return float(w[0]), float(w[1])
 
