@@ -7,6 +7,7 @@ returns a lazy DataFrame; nothing is written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelkit import preset
 from panelkit.operators import impute, insights, quality, sampling, staging
@@ -139,8 +140,9 @@ def monthly_usage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def imputed_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total and imputed curated rows per month."""
-    return insights.imputed_by_month(median_curated(spark, data_dir))
+    """Total and imputed curated rows per month; which rows get imputed is known before any median is."""
+    staged = strict_staging(spark, data_dir)
+    return insights.imputed_by_month(staged.withColumn("was_imputed", F.col(preset.TARGET).isNull()))
 
 
 def lag_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
