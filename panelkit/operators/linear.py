@@ -1,24 +1,15 @@
 """Exact ridge and least-squares fits from sufficient statistics, in two passes.
 
-The features are numbers plus categories encoded one-hot. With one-hot
-categories the normal equations have structure that makes an exact solve
-cheap at any row count:
-
-* the "dense" block (intercept, numbers, and the indicators of categories
-  with few values, such as the flags) needs one global aggregate of
-  cross-products;
-* the category with the most values (the "big" one, ``mozip`` here) has a
-  diagonal Gram block, since each row holds exactly one of its values, and
-  is eliminated with a Schur complement;
-* the remaining "wide" categories (``zipcode``) and their products with
-  the big one come from one ``groupBy(big, *wide)`` of counts and sums.
+The features are numbers plus categories encoded one-hot. One pass sums the
+cross-products of the numbers and of the categories with few values; the other
+sums them per cell, a combination of values of the large categories
+(``mozip``, ``zipcode``) that occurs in the data.
 
 Both passes are partially aggregated by Spark, so a hot zip code or cell is
-summed map-side; what reaches the driver is bounded by the number of
-feature values, never by rows. The driver then solves a system the size of
-the dense plus wide features (a few hundred here). Where a penalty is zero and
-the design singular, the minimum-norm solution is taken; its fitted values
-are those of every minimiser.
+summed map-side; what reaches the driver grows with the cells that occur, never
+with rows or with the product of two categories' values. ``normal_equations``
+solves for the weights from there. Where a penalty is zero and the design
+singular, the solution with the smallest weights is taken.
 
 Scoring needs no vector assembly: the prediction is a column expression over
 the filled features plus a join to each large category's coefficient table,
@@ -38,6 +29,7 @@ from pyspark.sql import functions as F
 from panelkit import preset
 from panelkit.operators.features import FeatureFills, value_counts
 from panelkit.operators.joins import lookup_join
+from panelkit.operators.normal_equations import Groups, fit_weights
 from panelkit.operators.partitioning import spread
 
 # Categories with at most this many values are encoded inside the dense block.
@@ -48,9 +40,6 @@ INTERCEPT = "intercept"
 class NoLabelledRowsError(ValueError):
     """There is nothing to train on: no row has a label."""
 
-# Share of the largest eigenvalue below which a direction of the scaled system counts as undetermined.
-NULL_TOLERANCE = 1e-10
-
 
 @dataclass
 class LinearModel:
@@ -162,97 +151,33 @@ def fit_linear(
     dd = gram[:k, :k]
     dy = gram[:k, k]
 
-    # Pass 2: per (big, wide...) cell: count, label sum and dense sums.
-    big_idx = {v: i for i, v in enumerate(vocab[big])} if big else {}
-    wide_idx = {}
-    offset = k
-    for c in wide:
-        wide_idx[c] = {v: offset + i for i, v in enumerate(vocab[c])}
-        offset += len(vocab[c])
-    q = offset
-    m = len(big_idx)
-    zz = np.zeros((q, q))
-    zz[:k, :k] = dd
-    zy = np.zeros(q)
-    zy[:k] = dy
-    bz = np.zeros((m, q))
-    bcount = np.zeros(m)
-    by = np.zeros(m)
-    if big or wide:
-        keys = ([big] if big else []) + wide
+    # Pass 2: per cell (values of the large categories that occur together): rows, dense sums and label sum.
+    keys = [big, *wide] if big else []
+    if keys:
         cells = rows.groupBy(*keys).agg(
             F.count("*").alias("_c"),
             F.sum("_y").alias("_sy"),
-            *[F.sum(dense_cols[i]).alias(f"s{i}") for i in range(k)],
-        )
-        for r in cells.collect():
-            s = np.array([r[f"s{i}"] for i in range(k)])
-            cnt, sy = float(r["_c"]), float(r["_sy"])
-            w_idx = [wide_idx[c][r[c]] for c in wide]
-            for a in w_idx:
-                zz[a, :k] += s
-                zz[:k, a] += s
-                zy[a] += sy
-                for b2 in w_idx:
-                    zz[a, b2] += cnt
-            if big:
-                b = big_idx[r[big]]
-                bz[b, :k] += s
-                for a in w_idx:
-                    bz[b, a] += cnt
-                bcount[b] += cnt
-                by[b] += sy
+            *[F.sum(d).alias(f"s{i}") for i, d in enumerate(dense_cols)],
+        ).toPandas()
+        codes = [pd.Categorical(cells[c], categories=vocab[c]).codes.astype(np.int64) for c in keys]
+        cells = cells.drop(columns=keys).to_numpy(dtype=float)
+    else:
+        codes, cells = [], np.zeros((0, k + 2))
     labelled.unpersist()
 
-    penalty = np.full(q, float(alpha))
-    penalty[0] = 0.0
-    system = zz + np.diag(penalty)
-    rhs = zy.copy()
-    if m:
-        inv = 1.0 / (bcount + alpha)
-        system -= bz.T @ (inv[:, None] * bz)
-        rhs -= bz.T @ (inv * by)
-    if alpha > 0:
-        w_z = np.linalg.solve(system, rhs)
-    else:
-        w_z = smallest_minimiser(system, rhs, np.diag(zz), inv[:, None] * bz if m else np.zeros((0, q)), inv * by if m else np.zeros(0))
-    w_big = inv * (by - bz @ w_z) if m else np.zeros(0)
+    groups = [Groups(x, len(vocab[c])) for x, c in zip(codes, keys)] or [Groups(np.zeros(0, np.int64), 0)]
+    w_dense, w_wide, w_big = fit_weights(
+        dd, dy, cells[:, 0], cells[:, 2:], cells[:, 1], groups[0], groups[1:], float(alpha)
+    )
 
-    numeric_coef = {c: float(w_z[1 + i]) for i, c in enumerate(nums)}
-    intercept = float(w_z[0]) - sum(w * fills.medians[c] for c, w in numeric_coef.items())
-    coef_of = dict(zip(dense_names, w_z[:k]))
-    categorical_coef: dict[str, dict[str, float]] = {}
-    for c in cats:
-        if c == big:
-            categorical_coef[c] = {v: float(w_big[i]) for v, i in big_idx.items()}
-        elif c in wide_idx:
-            categorical_coef[c] = {v: float(w_z[i]) for v, i in wide_idx[c].items()}
-        else:
-            categorical_coef[c] = {v: float(coef_of[f"{c}={v}"]) for v in vocab[c]}
+    numeric_coef = {c: float(w_dense[1 + i]) for i, c in enumerate(nums)}
+    intercept = float(w_dense[0]) - sum(w * fills.medians[c] for c, w in numeric_coef.items())
+    names = [*dense_names, *[f"{c}={v}" for c in [*wide, *keys[:1]] for v in vocab[c]]]
+    coef_of = dict(zip(names, np.concatenate([w_dense, w_wide, w_big]).tolist()))
+    categorical_coef = {c: {v: coef_of[f"{c}={v}"] for v in vocab[c]} for c in cats}
     return LinearModel(fills, intercept, numeric_coef, categorical_coef, n)
 
 
-def smallest_minimiser(
-    system: np.ndarray, rhs: np.ndarray, sizes: np.ndarray, means: np.ndarray, offsets: np.ndarray
-) -> np.ndarray:
-    """The solution of ``system w = rhs`` with the smallest sum of squared weights, the first (intercept) excluded.
-
-    The weights ``offsets - means @ w`` of the eliminated category count too. ``sizes`` are the
-    columns' own squared lengths; dividing by them first keeps a rare value as visible as a common one.
-    """
-    scale = 1 / np.sqrt(np.where(sizes > 0, sizes, 1.0))
-    values, vectors = np.linalg.eigh(system * scale * scale[:, None])
-    free = values <= NULL_TOLERANCE * values.max()
-    kept = vectors[:, ~free]
-    w = scale * (kept @ ((kept.T @ (scale * rhs)) / values[~free]))
-    if free.any():
-        # Along these directions predictions stay the same and only the weights' size changes.
-        flat = scale[:, None] * vectors[:, free]
-        moves = np.vstack([flat[1:], -means @ flat])
-        w -= flat @ np.linalg.lstsq(moves, np.concatenate([w[1:], offsets - means @ w]), rcond=None)[0]
-    return w
-
-
 def cross_products(df: DataFrame) -> np.ndarray:
     """``X'X`` of the all-double DataFrame ``df``, summed over every row.
 

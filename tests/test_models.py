@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from panelkit.operators import features, linear, policy, regression
+from panelkit.operators.normal_equations import Groups, fit_weights
 
 NUMERIC = ["x1", "x2"]
 CATEGORICAL = ["c", "flag"]
@@ -253,3 +254,42 @@ def test_policy_view_is_published(spark):
     assert name == "curated_usage__group_test_team_example_org"
     policy.publish_view(df, name)
     assert spark.table(name).count() == 1
+
+
+def test_ridge_with_twenty_thousand_zip_codes(spark):
+    """Every derivative of the penalised error is zero at the weights found."""
+    zips, alpha = 20_000, 1.0
+    rows = (
+        spark.range(150_000)
+        .withColumn("z", F.when(F.col("id") % 10 == 0, 7).otherwise(F.pmod(F.hash("id"), F.lit(zips))))
+        .select(
+            F.format_string("z%05d", "z").alias("zip"),
+            # a few cells belong to two zip codes
+            F.format_string("m%05d-%d", F.when(F.col("id") % 97 == 0, 3).otherwise(F.col("z")), F.col("id") % 3).alias("cell"),
+            (F.pmod(F.hash("id", F.lit(1)), F.lit(3000)) + 500).alias("size"),
+            (F.col("z") / zips + F.pmod(F.hash("id", F.lit(2)), F.lit(1000)) / 500).alias("y"),
+        )
+    )
+    fit = linear.fit_linear(rows, "y", alpha, ["size"], ["zip", "cell"])
+    pdf = fit.predict(rows).toPandas()
+    error = pdf["y"] - pdf["prediction"]
+    assert len(fit.categorical["zip"]) > 19_000
+    assert abs(error.sum()) < 1e-6
+    assert abs((error * pdf["size"]).sum() - alpha * fit.numeric["size"]) < 1e-3
+    for c in ("zip", "cell"):
+        per_value = error.groupby(pdf[c]).sum()
+        weights = np.array([fit.categorical[c][v] for v in per_value.index])
+        assert np.abs(per_value.to_numpy() - alpha * weights).max() < 1e-8
+
+
+def test_rare_value_in_a_very_large_table():
+    """Sums of a thousand million rows, two of them of a rare zip code whose label is higher by one."""
+    counts = np.array([5e8, 5e8, 2.0])
+    size = counts * np.array([100.0, -100.0, 30.0])
+    gram = np.array([[counts.sum(), size.sum()], [size.sum(), 1e9 * 4e6]])
+    label_sums = np.array([0.0, 0.0, 2.0])
+    big = Groups(np.arange(3), 3)
+    label = np.array([label_sums.sum(), 2 * 30.0])
+    dense, _, weights = fit_weights(gram, label, counts, np.column_stack([counts, size]), label_sums, big, [], 0.0)
+    fitted = dense[0] + weights + dense[1] * size / counts
+    assert np.allclose(fitted, [0, 0, 1], atol=1e-6)
