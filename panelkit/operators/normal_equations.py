@@ -28,6 +28,8 @@ MAX_STEPS = 20_000
 PULL = 0.01
 MAX_PULLS = 1_000
 SETTLED = 1e-11
+# Each step moves the weights less than the one before, until after this many only rounding moves them.
+IDLE_PULLS = 5
 
 
 class Groups:
@@ -142,11 +144,14 @@ def fit_weights(
     if alpha:
         return weights
     free = np.r_[0.0, np.ones(len(gram) - 1)]
+    least, idle = np.inf, 0
     for _ in range(MAX_PULLS):
         d, w, b = weights
         weights = system.solve(label + PULL * free * d, per_wide + PULL * w, per_big + PULL * b)
         moved = max(np.abs(new - old).max(initial=0) for new, old in zip(weights, (d, w, b)))
-        if moved <= SETTLED * max(np.abs(x).max(initial=0) for x in weights):
+        idle = 0 if moved < least else idle + 1
+        least = min(least, moved)
+        if idle == IDLE_PULLS or moved <= SETTLED * max(np.abs(x).max(initial=0) for x in weights):
             return weights
     log.warning("least-squares weights still move by %.1e after %s steps", moved, MAX_PULLS)
     return weights
