@@ -68,7 +68,7 @@ def with_cascade(
             .select(*keys, F.col("median_lusage").alias(f"_m{i}"))
             .persist()
         )
-        out = lookup_join(out, med, on=keys, how="left", small_rows=med.count())
+        out = lookup_join(out, med, on=keys, how="left")
         fills.append(F.col(f"_m{i}"))
     overall = global_median(staged, target, **kw).first()["median_lusage"]
     fills.append(F.lit(overall).cast("double"))
@@ -137,7 +137,7 @@ def usage_outliers(
     """
     keys = list(preset.CASCADE_TIERS[0])
     med = group_medians(staged.na.drop(subset=keys), keys, target, **kw).select(*keys, "median_lusage").persist()
-    joined = lookup_join(staged.where(F.col(target).isNotNull()), med, on=keys, how="inner", small_rows=med.count())
+    joined = lookup_join(staged.where(F.col(target).isNotNull()), med, on=keys, how="inner")
     dev = F.col(target) - F.col("median_lusage")
     return joined.where(F.abs(dev) > threshold).select(
         "hh_id", "year", "month", "mozip", target, F.col("median_lusage").alias("cell_median"), dev.alias("deviation")

@@ -2,7 +2,7 @@
 
 A lookup table (group statistics, grants, a vocabulary) is usually tiny, and
 broadcasting it keeps the large side from shuffling. Its size is not bounded by
-construction, though, so the row count is measured first; past the bound the
+construction, though, so its bytes are measured first; past the bound the
 join falls back to a shuffle join, where adaptive execution splits skewed keys.
 """
 
@@ -10,28 +10,30 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest lookup side, in rows, that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest lookup side, in bytes of its values, that is broadcast to every task.
+BROADCAST_BYTES = 128 << 20
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for broadcast if its values take at most ``limit`` bytes (one aggregate over it)."""
+    sized = [f.name for f in df.schema if isinstance(f.dataType, (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType))]
+    row = F.lit(8 * len(df.columns)).cast("long")
+    for name in sized:
+        row = row + F.coalesce(F.octet_length(F.col(f"`{name}`").cast("string")), F.lit(0))
+    size = df.agg(F.sum(row)).first()[0] or 0
+    return F.broadcast(df) if size <= limit else df
 
 
 def lookup_join(
-    big: DataFrame,
-    small: DataFrame,
-    on: list[str] | Column,
-    how: str = "left",
-    *,
-    small_rows: int | None = None,
-    limit: int = BROADCAST_ROW_LIMIT,
+    big: DataFrame, small: DataFrame, on: list[str] | Column, how: str = "left", *, limit: int = BROADCAST_BYTES
 ) -> DataFrame:
     """Joins ``big`` to the lookup table ``small``, broadcasting it only if it is small.
 
-    ``small_rows`` may be passed when the caller already knows the size;
-    otherwise it is counted here (one job over the small side).
+    ``small`` is read twice, for its size and for the join; persist it if it is costly to compute.
     """
-    rows = small.count() if small_rows is None else small_rows
-    side = F.broadcast(small) if rows <= limit else small
-    out = big.join(side, on=on, how=how)
+    out = big.join(broadcast_if_small(small, limit), on=on, how=how)
     if isinstance(on, (str, list)):
         # A join on column names moves the keys first; keep the large side's order.
         keys = [on] if isinstance(on, str) else list(on)

@@ -83,7 +83,7 @@ class LinearModel:
             else:
                 key, coef = f"_k{i}", f"_w{i}"
                 table = spark.createDataFrame(list(coefs.items()), f"{key} string, {coef} double")
-                out = lookup_join(out.withColumn(key, filled[c]), table, on=key, how="left", small_rows=len(coefs))
+                out = lookup_join(out.withColumn(key, filled[c]), table, on=key, how="left")
                 expr = expr + F.coalesce(F.col(coef), F.lit(0.0))
         extra = [c for c in out.columns if c not in df.columns]
         return out.withColumn(name, expr).drop(*extra).select(*df.columns, name)
@@ -105,10 +105,13 @@ def fit_linear(
     """
     # The label and features of the labelled rows are read once and kept; every
     # later pass (fills, counts, cross-products, cells) works from them.
-    labelled = spread(
-        train.where(F.col(label).isNotNull()).select(F.col(label).cast("double").alias("_y"), *numeric, *categorical)
-    ).persist()
-    n_labelled = labelled.count()
+    read = train.where(F.col(label).isNotNull()).select(F.col(label).cast("double").alias("_y"), *numeric, *categorical)
+    read = read.persist()
+    n_labelled = read.count()
+    labelled = spread(read)
+    if labelled is not read:
+        labelled.persist().count()
+        read.unpersist()
     if n_labelled == 0:
         labelled.unpersist()
         raise NoLabelledRowsError(f"no row has a non-NULL {label}; nothing to train on")

@@ -88,7 +88,7 @@ def duplicate_keys(
     columns = list(columns or df.columns)
     keyed = df.na.drop(subset=keys)
     repeated = keyed.groupBy(*keys).agg(F.count("*").alias("_n")).where(F.col("_n") > 1).select(*keys).persist()
-    rows = lookup_join(keyed, repeated, on=keys, how="left_semi", small_rows=repeated.count())
+    rows = lookup_join(keyed, repeated, on=keys, how="left_semi")
     distinct_rows = rows.groupBy(*columns).agg(F.count("*").alias("_c"))
     return (
         distinct_rows.groupBy(*keys)

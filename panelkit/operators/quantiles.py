@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.columns import without_nan
-from panelkit.operators.joins import BROADCAST_ROW_LIMIT
+from panelkit.operators.joins import broadcast_if_small
 from panelkit.session import shared_root
 
 log = logging.getLogger(__name__)
@@ -140,11 +140,10 @@ def _refined(vals, stats, keys, probs, names, count_name, limit, buckets):
     # Smallest and largest value of an interval never share a bucket, so every round narrows it.
     while True:
         need = state.where(~F.col("_done") & (F.col("_cnt") > limit))
-        n_need = need.count()
-        if n_need == 0:
+        if need.isEmpty():
             break
         bounds = need.select(*keys, "_r", "_lo", "_hi", "_below")
-        side = F.broadcast(bounds) if n_need <= BROADCAST_ROW_LIMIT else bounds
+        side = broadcast_if_small(bounds)
         cand = (
             vals.alias("v")
             .join(side.alias("b"), on=[F.col(f"v.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys])
@@ -177,8 +176,7 @@ def _refined(vals, stats, keys, probs, names, count_name, limit, buckets):
 
     # Resolve: intervals of one value are done; the others are small enough to sort.
     open_ = state.where(~F.col("_done"))
-    n_open = open_.count()
-    side = F.broadcast(open_) if n_open <= BROADCAST_ROW_LIMIT else open_
+    side = broadcast_if_small(open_)
     sorted_vals = (
         vals.alias("v")
         .join(side.alias("b"), on=[F.col(f"v.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys])

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelkit import preset
 from panelkit.operators import insights, policy
-from panelkit.plans.inputs import median_curated, read_table
+from panelkit.plans.inputs import median_curated, read_table, strict_staging
 
 
 def row_policy_view(spark: SparkSession, data_dir: str, grantee: str = preset.ANALYSTS) -> DataFrame:
@@ -34,8 +35,11 @@ def scoped_monthly_usage(spark: SparkSession, data_dir: str, grantee: str = pres
 
 def grantee_access_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per grantee: granted zip codes, visible curated rows and hidden curated columns."""
+    # Only the rows' zip codes and the columns' names matter here, so no median is computed.
+    staged = strict_staging(spark, data_dir)
+    curated = staged.withColumns({"was_imputed": F.col(preset.TARGET).isNull(), "impute_strategy": F.lit(preset.MEDIAN_STRATEGY)})
     return policy.access_summary(
-        median_curated(spark, data_dir),
+        curated,
         read_table(spark, data_dir, "zip_grants"),
         read_table(spark, data_dir, "column_tags"),
         read_table(spark, data_dir, "tag_grants"),

@@ -169,8 +169,8 @@ def baseline_vs_ridge_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = strict_staging(spark, data_dir)
     cascade = with_cascade(staged).withColumnRenamed("_fill", "fill_median").drop("tier")
     cascade = cascade.drop(*[c for c in cascade.columns if c.startswith("_m")])
-    out, _ = ridge_impute(cascade)
-    return out.where(F.col("was_imputed")).select(
+    _, fit = ridge_impute(staged)
+    return fit.predict(cascade.where(F.col(preset.TARGET).isNull()), PRED).select(
         "hh_id",
         "year",
         "month",

@@ -127,11 +127,13 @@ def load_raw(store: PanelStore, uploads_df: DataFrame) -> JobResult:
     NULL for an invalid period) and clustered by zip code, cell and household.
     Rejected files are written to ``upload_load_report`` and logged.
     """
-    report = csv_records.load_report(uploads_df)
-    store.overwrite("upload_load_report", report)
+    # Each record is parsed once; the report, the layout and the write below read the result.
+    store.overwrite("upload_records", csv_records.parse_records(uploads_df))
+    parsed = store.read("upload_records")
+    store.overwrite("upload_load_report", csv_records.load_report(uploads_df, parsed))
     report = store.read("upload_load_report")
     rejected = report.where(F.col("status") == "rejected")
-    rows = csv_records.accepted_rows(uploads_df, rejected=rejected).withColumn(RAW_PARTITION, period_date())
+    rows = csv_records.accepted_rows(parsed).withColumn(RAW_PARTITION, period_date())
     store.create("raw_usage", rows.schema, partition_by=[RAW_PARTITION])
     store.overwrite("raw_usage", rows, partition_by=[RAW_PARTITION], cluster_by=CLUSTER_KEYS)
     raw = store.read("raw_usage").select(*preset.RAW_COLUMNS)

@@ -68,15 +68,17 @@ class RawPanelSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         attempt = new_version()
-        rows = csv_records.accepted_rows(batch, keep_upload_id=True)
+        parsed = csv_records.parse_records(batch).persist()
+        rows = csv_records.accepted_rows(parsed, keep_upload_id=True)
         rows.write.mode("errorifexists").parquet(f"{self.raw_path}/batch_id={batch_id}/attempt={attempt}")
-        report = csv_records.load_report(batch).where(F.col("status") == "rejected")
+        report = csv_records.load_report(batch, parsed).where(F.col("status") == "rejected")
         report.write.mode("errorifexists").parquet(f"{self.reject_path}/batch_id={batch_id}/attempt={attempt}")
         record = batch.sparkSession.createDataFrame(
             [(batch_id, attempt, datetime.now(timezone.utc))], "batch_id long, attempt string, committed_at timestamp"
         )
         record.coalesce(1).write.mode("append").parquet(f"{self.raw_path}/{COMMITS}")
         log.info("batch %s: %s uploads rejected (see %s)", batch_id, report.count(), self.reject_path)
+        parsed.unpersist()
         batch.unpersist()
 
 

@@ -13,7 +13,7 @@ from panelkit import preset
 from panelkit.operators.linear import fit_linear
 from panelkit.operators.quantiles import exact_median
 from panelkit.plans.publish import load_csv_files
-from panelkit.sources.csv_records import accepted_rows
+from panelkit.sources.csv_records import accepted_rows, parse_records
 from panelkit.sources.tables import PanelStore
 from panelkit.streaming.uploads import UPLOAD_SCHEMA, read_ingested, start_ingest, upload_stream
 from tests.compare import assert_same_rows
@@ -57,7 +57,7 @@ def test_deliveries_load_as_python_reads_them(spark, data_root, size):
     want = parsed_by_python(delivered_files(folder))
     assert want
     uploads = spark.read.parquet(os.path.join(folder, "usage_uploads.parquet"))
-    assert_same_rows(accepted_rows(uploads).collect(), want)
+    assert_same_rows(accepted_rows(parse_records(uploads)).collect(), want)
 
 
 def test_files_load_by_location(spark, data_root, scratch):

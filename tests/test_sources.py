@@ -34,7 +34,7 @@ class TestParsing:
             "h3,2010,6,Z003",
         ]
         df = uploads_df(spark, {1: ("a.csv", records)})
-        rows = {r.hh_id: r for r in csv_records.accepted_rows(df).collect()}
+        rows = {r.hh_id: r for r in csv_records.accepted_rows(csv_records.parse_records(df)).collect()}
         assert set(rows) == {"h1", "h2\nx", "h3"}
         h1 = rows["h1"]
         assert (h1.children, h1.hhsize2, h1.hhsize3, h1.hhsize4, h1.owner) == (True, False, False, True, True)
@@ -60,7 +60,7 @@ class TestParsing:
         assert report[3].reason == "bad_value" and report[4].reason == "bad_value"
         assert report[5].reason == "too_many_fields"
         assert (report[6].status, report[6].n_records) == ("loaded", 0)
-        assert csv_records.accepted_rows(df).count() == 2
+        assert csv_records.accepted_rows(csv_records.parse_records(df)).count() == 2
 
     def test_duplicate_deliveries(self, spark):
         files = {
@@ -75,7 +75,7 @@ class TestParsing:
         assert got["a.csv"].same_content is True and got["a.csv"].n_uploads == 2
         assert got["b.csv"].same_content is False
         # a file delivered twice loads twice
-        assert csv_records.accepted_rows(uploads_df(spark, {1: ("a.csv", [GOOD]), 7: ("a.csv", [GOOD])})).count() == 2
+        assert csv_records.accepted_rows(csv_records.parse_records(uploads_df(spark, {1: ("a.csv", [GOOD]), 7: ("a.csv", [GOOD])}))).count() == 2
 
 
 class TestStore:
