@@ -1,7 +1,7 @@
 """Benchmark passages in training documents.
 
 A document leaks a benchmark item if some stretch of it, as long as the item, is nearly the
-same text. Both are compared as sets of five-word shingles, weighted by how few items have
+same text. A document shorter than the item is one stretch as a whole. Both are compared as sets of five-word shingles, weighted by how few items have
 them, so a phrase that many items share counts for little. Similarity is the shared weight
 over the weight of the union.
 
@@ -13,8 +13,9 @@ over the weight of the union.
    and of two that differ in at most 31 bits some block differs in at most one.
 4. The exact weighted similarity decides.
 
-Case and ASCII punctuation are ignored. Items of fewer than five words have no shingle and
-never match.
+Items of fewer than five words have no shingle; a document leaks them if it holds all their words
+in a row. Case and ASCII punctuation are ignored. In scripts written without spaces every character
+counts as a word.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm.words import LOWER, hash_spans, mix, slices, split_words
+from panelkit.llm.words import LOWER, Words, hash_spans, mix, slices, split_words
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -39,6 +40,13 @@ WINDOWS_AT_ONCE = 4096
 
 PUNCTUATION = np.zeros(256, bool)
 PUNCTUATION[[b for b in range(0x21, 0x7F) if not chr(b).isalnum()]] = True
+# By the first two UTF-8 bytes of a character: whether its script is written without spaces.
+UNSPACED = np.zeros(1 << 16, bool)
+for _first, _last in (
+    (0xE0B8, 0xE0BB), (0xE180, 0xE182), (0xE19E, 0xE19F),  # Thai and Lao, Burmese, Khmer
+    (0xE380, 0xE383), (0xE390, 0xE9BF), (0xEFA4, 0xEFAB), (0xF0A0, 0xF0BF),  # kana, Chinese characters
+):
+    UNSPACED[_first : _last + 1] = True
 # For each byte: the bytes that differ from it in at most one bit.
 CLOSE = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8)) <= 1
 
@@ -55,21 +63,32 @@ class Items(NamedTuple):
     filter: np.ndarray  # by the highest 20 bits of a shingle: whether any item has such a one
     prints: np.ndarray  # (item, block)
     near: np.ndarray  # (block, byte, item as bits): items whose block differs from the byte in at most one bit
+    short: dict[int, tuple[np.ndarray, np.ndarray]]  # by number of words below five: sorted hashes and their items
 
 
-def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(shingle hashes, the text of each, its first word's place in that text)."""
+def plain_words(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray]:
+    """The words of some texts without case and punctuation, and their hashes."""
     keep = ~PUNCTUATION[data]
     offsets = np.append(0, np.cumsum(keep))[offsets]
     data = LOWER[data[keep]]
+    lead = np.flatnonzero(data[:-1] >= 0xE0)
+    lead = lead[UNSPACED[data[lead].astype(np.int64) << 8 | data[lead + 1]]]
+    if len(lead):
+        edges = np.union1d(lead, lead + np.where(data[lead] >= 0xF0, 4, 3))
+        data = np.insert(data, edges, 0x20)
+        offsets = offsets + np.searchsorted(edges, offsets)
     words = split_words(data, offsets)
-    n = max(len(words.start) - SHINGLE + 1, 0)
-    ids = hash_spans(data, words.start, words.end)
+    return words, hash_spans(data, words.start, words.end)
+
+
+def shingles(words: Words, ids: np.ndarray, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hashes of ``size`` words in a row, the text of each, its first word's place in that text)."""
+    n = max(len(words.start) - size + 1, 0)
     total = np.zeros(n, np.uint64)
-    for k in range(SHINGLE):
+    for k in range(size):
         total = total * np.uint64(0x9E3779B97F4A7C15) + ids[k : k + n]
-    whole = words.row[:n] == words.row[SHINGLE - 1 :][:n]
-    first = np.searchsorted(words.row, np.arange(len(offsets)))
+    whole = words.row[:n] == words.row[size - 1 :][:n]
+    first = np.searchsorted(words.row, np.arange(len(words.offsets)))
     place = np.arange(n) - first[words.row[:n]]
     return mix(total)[whole], words.row[:n][whole], place[whole]
 
@@ -81,27 +100,39 @@ def _signs(hashes: np.ndarray) -> np.ndarray:
 
 
 def index_items(ids: list, texts: list[str | None]) -> Items | None:
-    """The index of some items; None if no text has five words."""
-    found = []
+    """The index of some items; None if no text has a word."""
+    found, short = [], []
     column = pa.array(texts, pa.string())
     for first, data, offsets in slices(column):
-        hashes, row, _ = shingles(data, offsets)
-        edges = np.searchsorted(row, np.arange(len(offsets)))
-        found += [(first + i, hashes[a:b]) for i, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
-    if not found:
+        words, hashed = plain_words(data, offsets)
+        counts = np.bincount(words.row, minlength=len(offsets) - 1)
+        for size in range(1, SHINGLE + 1):
+            hashes, row, _ = shingles(words, hashed, size)
+            edges = np.searchsorted(row, np.arange(len(offsets)))
+            if size == SHINGLE:
+                found += [(first + i, hashes[a:b]) for i, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
+            else:
+                short += [(size, hashes[edges[i]], first + i) for i in np.flatnonzero(counts == size).tolist()]
+    if not found and not short:
         return None
     sets = [np.unique(h, return_counts=True) for _, h in found]
-    known, items_with = np.unique(np.concatenate([s for s, _ in sets]), return_counts=True)
+    known, items_with = np.unique(np.concatenate([np.empty(0, np.uint64), *(s for s, _ in sets)]), return_counts=True)
     weights = np.log1p(len(found) / items_with)
-    prints = np.stack(
-        [np.packbits((_signs(h) * weights[np.searchsorted(known, h)][:, None]).sum(axis=0) > 0) for _, h in found]
-    )
+    prints = np.array(
+        [np.packbits((_signs(h) * weights[np.searchsorted(known, h)][:, None]).sum(axis=0) > 0) for _, h in found], np.uint8
+    ).reshape(-1, BLOCKS)
     near = np.stack([np.packbits(CLOSE[:, prints[:, b]], axis=1) for b in range(BLOCKS)])
     lookup = np.zeros(1 << 20, bool)
     lookup[known >> np.uint64(44)] = True
+    # Short items are numbered after the others.
+    by_size = {}
+    for size in sorted({s for s, *_ in short}):
+        pairs = sorted((h, len(found) + i) for i, (s, h, _) in enumerate(short) if s == size)
+        by_size[size] = np.array([h for h, _ in pairs], np.uint64), np.array([i for _, i in pairs])
     return Items(
-        np.array([ids[i] for i, _ in found], dtype=object), np.array([len(h) + SHINGLE - 1 for _, h in found]), sets,
-        known, weights, float(np.log1p(len(found))), lookup, prints, near,
+        np.array([ids[i] for i in [*(i for i, _ in found), *(i for *_, i in short)]], dtype=object),
+        np.array([len(h) + SHINGLE - 1 for _, h in found]), sets,
+        known, weights, float(np.log1p(len(found))), lookup, prints, near, by_size,
     )
 
 
@@ -126,19 +157,21 @@ def document_leaks(hashes: np.ndarray, items: Items, least: float) -> dict[int,
     best: dict[int, tuple[float, int]] = {}
     sums = None
     for size in np.unique(items.sizes):
-        # A text cut short by its end still has to hold the similarity, so only full stretches matter.
         n = int(size) - SHINGLE + 1
-        if n > len(hashes):
-            break
+        # The whole document is the one stretch to compare with all items longer than it.
+        last = n > len(hashes)
+        n = min(n, len(hashes))
         starts = np.flatnonzero(shared[n:] - shared[:-n] >= least * (total[n:] - total[:-n]) - 1e-9)
         if not len(starts):
+            if last:
+                break
             continue
         if sums is None:
             # Running sums over the stretches around known shingles; all others stay out of every window.
             low, high = max(np.flatnonzero(known)[0] - items.sizes.max(), 0), np.flatnonzero(known)[-1] + items.sizes.max()
             part = _signs(hashes[low:high]) * weight[low:high, None]
             sums = np.vstack([np.zeros(part.shape[1]), np.cumsum(part, axis=0, dtype=np.float64)])
-        sized = np.packbits(items.sizes == size)
+        sized = np.packbits(items.sizes >= size if last else items.sizes == size)
         for i in range(0, len(starts), WINDOWS_AT_ONCE):
             some = starts[i : i + WINDOWS_AT_ONCE]
             prints = np.packbits(sums[some - low + n] - sums[some - low] > 1e-9, axis=1)
@@ -149,20 +182,35 @@ def document_leaks(hashes: np.ndarray, items: Items, least: float) -> dict[int,
                         value = similarity(hashes[start : start + n], items.shingles[item], items)
                         if value >= least and value > best.get(item, (0.0, 0))[0]:
                             best[item] = (value, start)
+        if last:
+            break
     return best
 
 
+def short_leaks(words: Words, ids: np.ndarray, items: Items) -> Iterator[tuple[int, int, float, int, int]]:
+    """(text, item, 1.0, first word, words) for the first place of every short item in each text."""
+    for size, (wanted, which) in items.short.items():
+        hashes, row, place = shingles(words, ids, size)
+        hit = np.flatnonzero(np.isin(hashes, wanted))
+        _, first = np.unique(np.stack([row[hit].astype(np.uint64), hashes[hit]]), axis=1, return_index=True)
+        for k in hit[first].tolist():
+            for item in which[np.searchsorted(wanted, hashes[k]) : np.searchsorted(wanted, hashes[k], side="right")]:
+                yield int(row[k]), int(item), 1.0, int(place[k]), size
+
+
 def batch_leaks(texts: pa.Array, items: Items, least: float = SIMILARITY) -> list[tuple[int, int, float, int, int]]:
     """(row, item, similarity, first word, words) for every leak in a column of texts."""
     out = []
     for first, data, offsets in slices(texts):
-        hashes, row, place = shingles(data, offsets)
+        words, ids = plain_words(data, offsets)
+        out += [(first + r, *rest) for r, *rest in short_leaks(words, ids, items)]
+        hashes, row, place = shingles(words, ids)
         maybe = np.flatnonzero(items.filter[hashes >> np.uint64(44)])
         at = np.minimum(np.searchsorted(items.known, hashes[maybe]), len(items.known) - 1)
         for r in np.unique(row[maybe[items.known[at] == hashes[maybe]]]).tolist():
             a, b = np.searchsorted(row, [r, r + 1])
             for item, (value, start) in sorted(document_leaks(hashes[a:b], items, least).items()):
-                out.append((first + r, item, value, int(place[a + start]), int(items.sizes[item])))
+                out.append((first + r, item, value, int(place[a + start]), min(int(items.sizes[item]), int(b - a) + SHINGLE - 1)))
     return out
 
 
