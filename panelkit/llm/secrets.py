@@ -5,7 +5,8 @@ them, every value that stands in a credential context ("the password is ...") is
 rated by the number of guesses an attacker needs. A dynamic programme over its
 characters finds the cheapest way to write it as a chain of known words, dates,
 repeats, keyboard walks and random stretches. Values above the threshold are secrets;
-placeholders such as "changeme123" are not.
+placeholders such as "changeme123" are not. Words are known by how often the documents
+themselves use them outside such values, so the rating follows their languages.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache
 
 import pyarrow as pa
@@ -39,6 +40,11 @@ CONTEXT = re.compile(
 )
 CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "credential", "key")
 
+# Words of the documents that every task holds, the most frequent first, and their length in letters.
+# Letters alone cost less than a rank does below three.
+KNOWN_WORDS = 1 << 17
+WORD_LETTERS = (3, 64)
+
 # Base-10 logarithm of the guesses from which a value counts as a secret.
 SECRET_GUESSES = 10.0
 
@@ -55,7 +61,6 @@ LEET = str.maketrans("4@301!5$7", "aaeoiisst")
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)?\d\d")
 
 _RANKS = {w: i + 1 for i, w in enumerate(COMMON_WORDS)}
-_LONGEST = max(map(len, COMMON_WORDS))
 _KEYS = {c: (x + 0.5 * y, y) for y, row in enumerate(KEYBOARD_ROWS) for x, c in enumerate(row)}
 
 
@@ -69,8 +74,24 @@ def _adjacent(a: str, b: str) -> bool:
     return p is not None and q is not None and a != b and abs(p[0] - q[0]) <= 1 and abs(p[1] - q[1]) <= 1
 
 
-def guess_cost(value: str) -> float:
-    """Base-10 logarithm of the guesses needed under the cheapest segmentation of ``value``."""
+def word_ranks(df: DataFrame, text: str = "text") -> dict[str, int]:
+    """Rank by frequency of the words in all texts, together with the frequent parts of passwords.
+
+    Values in credential contexts are left out: a secret that many copies repeat is no word.
+    """
+    values = f"(?i){CONTEXT.pattern}|{ASSIGN.pattern}"
+    words = F.explode(F.split(F.lower(F.regexp_replace(text, F.lit(values), F.lit(" "))), r"[^\p{L}\p{M}]+"))
+    counts = df.select(words.alias("word")).where(F.length("word").between(*WORD_LETTERS)).groupBy("word").agg(F.count("*").alias("n"))
+    found = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toArrow().column("word").to_pylist()
+    ranks = {w: i + 1 for i, w in enumerate(found)}
+    return ranks | {w: min(r, ranks.get(w, r)) for w, r in _RANKS.items()}
+
+
+def guess_cost(value: str, ranks: Mapping[str, int] = _RANKS, longest: int = WORD_LETTERS[1]) -> float:
+    """Base-10 logarithm of the guesses needed under the cheapest segmentation of ``value``.
+
+    ``ranks`` holds the known words, none with more than ``longest`` letters.
+    """
     plain, n = value.lower(), len(value)
     leet = plain.translate(LEET)
     cost = [0.0] + [math.inf] * n
@@ -79,9 +100,9 @@ def guess_cost(value: str) -> float:
     for end in range(1, n + 1):
         c = value[end - 1]
         options = [cost[end - 1] + math.log10(_alphabet(c))]
-        for start in range(max(0, end - _LONGEST), end - 2):
+        for start in range(max(0, end - longest), end - 2):
             for word, changed in ((plain[start:end], 0), (leet[start:end], 1)):
-                if rank := _RANKS.get(word):
+                if rank := ranks.get(word):
                     capital = value[start:end] != plain[start:end]
                     options.append(cost[start] + per_part + math.log10(rank * 2 ** (changed + capital) + 1))
                     break
@@ -102,14 +123,20 @@ def guess_cost(value: str) -> float:
     return cost[n]
 
 
-@lru_cache(maxsize=4096)
-def is_secret(value: str) -> bool:
-    """True if the value's cheapest segmentation takes at least 10 ** SECRET_GUESSES guesses."""
-    return guess_cost(value) >= SECRET_GUESSES
+def rater(ranks: Mapping[str, int]) -> Callable[[str], bool]:
+    """Tells whether a value's cheapest segmentation takes at least 10 ** SECRET_GUESSES guesses."""
+    longest = max(map(len, ranks))
+    return lru_cache(maxsize=4096)(lambda value: guess_cost(value, ranks, longest) >= SECRET_GUESSES)
+
+
+is_secret = rater(_RANKS)
 
 
-def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
-    """(kind, start, end) of every secret, by start, then kind; code points, end exclusive."""
+def find_secrets(text: str | None, hard: Callable[[str], bool] = is_secret) -> list[tuple[str, int, int]]:
+    """(kind, start, end) of every secret, by start, then kind; code points, end exclusive.
+
+    ``hard`` tells which values in credential contexts are hard to guess.
+    """
     text = text or ""
     lower = text.lower() if text.isascii() else text.encode().lower().decode()
     spans = []
@@ -123,7 +150,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
         for m in CONTEXT.finditer(text):
             start, end = m.span(1)
             end -= len(m[1]) - len(m[1].rstrip(".:!?)"))
-            if not any(a < end and start < b for _, a, b in known) and is_secret(text[start:end]):
+            if not any(a < end and start < b for _, a, b in known) and hard(text[start:end]):
                 spans.append((GUESSED, start, end))
     order = {k: i for i, k in enumerate((*KINDS, GUESSED))}
     return sorted(spans, key=lambda s: (s[1], order[s[0]]))
@@ -140,10 +167,12 @@ def scan(df: DataFrame, text: str = "text") -> DataFrame:
     """
     others = [c for c in df.columns if c != text]
     names = [*(f"n_{k}" for k in KINDS), "base_sha256", "spans"]
+    ranks = df.sparkSession.sparkContext.broadcast(word_ranks(df, text))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hard = rater(ranks.value)
         for batch in batches:
-            found = [find_secrets(t.as_py()) for t in batch.column(len(others))]
+            found = [find_secrets(t.as_py(), hard) for t in batch.column(len(others))]
             base = [[s for s in spans if s[0] != GUESSED] for spans in found]
             columns = [
                 *(pa.array([sum(s[0] == k for s in spans) for spans in base], pa.int64()) for k in KINDS),
@@ -156,10 +185,10 @@ def scan(df: DataFrame, text: str = "text") -> DataFrame:
     return df.select(*others, text).mapInArrow(run, df.select(*others, *added).schema)
 
 
-def mask_secrets(text: str, mark: str = "<secret>") -> str:
+def mask_secrets(text: str, mark: str = "<secret>", hard: Callable[[str], bool] = is_secret) -> str:
     """The text with every secret, overlapping ones together, replaced by ``mark``."""
     out, at = [], 0
-    for _, start, end in sorted(find_secrets(text), key=lambda s: s[1:]):
+    for _, start, end in sorted(find_secrets(text, hard), key=lambda s: s[1:]):
         if start >= at:
             out += [text[at:start], mark]
         at = max(at, end)
@@ -172,10 +201,12 @@ def redact(df: DataFrame, text: str = "text", length: str = "n_chars") -> DataFr
     Texts without secrets, null among them, stay as they are.
     """
     place = df.columns.index(text)
+    ranks = df.sparkSession.sparkContext.broadcast(word_ranks(df, text))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hard = rater(ranks.value)
         for batch in batches:
-            masked = [None if (t := x.as_py()) is None else mask_secrets(t) for x in batch.column(place)]
+            masked = [None if (t := x.as_py()) is None else mask_secrets(t, hard=hard) for x in batch.column(place)]
             yield batch.set_column(place, batch.schema.field(place), pa.array(masked, batch.schema.field(place).type))
 
     out = df.mapInArrow(run, df.schema)
