@@ -5,7 +5,8 @@ term can disclose such an entity without naming it, because it hardly ever occur
 without it. How much it discloses is measured over the corpus: the pointwise mutual
 information of term and entity, as a share of the entity's own information. Terms
 above the threshold, seen near the entity in several different contexts, become spans
-of their own.
+of their own. Terms are names, user names and ids: words of letters, digits, hyphens and
+underscores, without the punctuation around them.
 
 1. One pass finds the entities and the terms within a few words of them.
 2. Pairs of entity and term are counted over different contexts, so that copies of one
@@ -19,7 +20,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+import unicodedata
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm.graph import saved
-from panelkit.llm.words import LOWER, hash_spans, slices, split_words
+from panelkit.llm.words import LOWER, Words, hash_spans, slices, split_words
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
@@ -46,6 +50,9 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+# By code point below 2**16: punctuation and symbols, which do not belong to a word at its ends.
+MARKS = np.array([unicodedata.category(chr(c))[0] in "PS" for c in range(1 << 16)])
+MARK_CHARS = "".join(map(chr, np.flatnonzero(MARKS).tolist()))
 
 
 def luhn(digits: str) -> bool:
@@ -93,14 +100,47 @@ def _hash(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
 
 
+def bare_words(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """The words of some texts without the punctuation at their ends; those of punctuation alone are left out."""
+    words = split_words(data, offsets)
+    mark = MARKS[data]
+    mark[data >= 0x80] = False
+    for low, high, size in ((0xC2, 0xE0, 2), (0xE0, 0xF0, 3)):
+        lead = np.flatnonzero((data >= low) & (data < high))
+        point = data[lead].astype(np.int64) & (0x1F if size == 2 else 0x0F)
+        for k in range(1, size):
+            point = point << 6 | data[lead + k] & 0x3F
+        lead = lead[MARKS[point]]
+        for k in range(size):
+            mark[lead + k] = True
+    place = np.arange(len(data))
+    following = np.minimum.accumulate(np.where(mark, len(data), place)[::-1])[::-1]
+    before = np.maximum.accumulate(np.where(mark, 0, place + 1))
+    full = following[words.start] < words.end
+    return words._replace(start=following[words.start[full]], end=before[words.end[full] - 1], row=words.row[full])
+
+
+def is_term(word: str) -> bool:
+    """True for names, user names and ids."""
+    return word != "" and all(c.isalnum() or c in "-_" or unicodedata.category(c)[0] == "M" for c in word)
+
+
 def contexts(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[int, int, list[str]]]:
-    """(entity, context, lower-case terms) for every entity: hashes of its value and of the words around it."""
+    """(entity, context, lower-case terms) for every entity: hashes of its value and of the words around it.
+
+    Words that are part of an entity, or written together with one, are no terms.
+    """
     taken = sorted((a, b) for _, a, b in spans)
+    ends = [-1, *accumulate((b for _, b in taken), max)]
+
+    def free(m: re.Match) -> bool:
+        return ends[bisect_left(taken, (m.end() + 1,))] < m.start()
+
     for _, start, end in spans:
-        before = WORD.findall(text, max(0, start - 40 * CONTEXT), start)[-CONTEXT:]
-        after = WORD.findall(text, end, end + 40 * CONTEXT)[:CONTEXT]
-        terms = [w for w in before + after if w.isalpha()]
-        if terms and taken:
+        before = list(WORD.finditer(text, max(0, start - 40 * CONTEXT), start))[-CONTEXT:]
+        after = list(WORD.finditer(text, end, end + 40 * CONTEXT))[:CONTEXT]
+        terms = [w for m in before + after if free(m) and is_term(w := m[0].strip(MARK_CHARS))]
+        if terms:
             yield _hash(text[start:end].lower()), _hash(" ".join(terms)), [t.encode().lower().decode() for t in terms]
 
 
@@ -139,7 +179,7 @@ def entities(df: DataFrame, text: str = "text") -> DataFrame:
 
 
 def occurrences(df: DataFrame, terms: np.ndarray, text: str = "text") -> DataFrame:
-    """(text_id, term, start, end) of every word whose hash passes the bit filter ``terms``."""
+    """(text_id, term, start, end) of every bare word whose hash passes the bit filter ``terms``."""
     shared = df.sparkSession.sparkContext.broadcast(terms)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,7 +187,7 @@ def occurrences(df: DataFrame, terms: np.ndarray, text: str = "text") -> DataFra
         for batch in batches:
             for row, data, offsets in slices(batch.column(1)):
                 data = LOWER[data]
-                words = split_words(data, offsets)
+                words = bare_words(data, offsets)
                 ids = hash_spans(data, words.start, words.end)
                 at = ids >> np.uint64(64 - FILTER_BITS)
                 hit = np.flatnonzero(bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1)
