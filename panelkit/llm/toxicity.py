@@ -13,7 +13,9 @@ landmarks' own kernel matrix. A linear support vector machine is trained on them
 *Scoring.* Its decision value is a weighted sum of kernel values, and the kernel is a
 sum over shared subsequences, so all landmarks fold into one table with a weight
 per three-character subsequence. Texts are scored whole against this table of one
-megabyte, vectorised over Arrow buffers; its size never depends on the data.
+megabyte, vectorised over Arrow buffers; its size never depends on the data. Words
+broken up by punctuation ("w.o-rd") and letters standing alone one after the other
+("w o r d") are scored in parts and joined.
 
 Labels belong to documents, not words. Training alternates between choosing the
 most toxic word of every toxic document and fitting the machine to those words
@@ -30,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm.words import slices
+from panelkit.llm.words import SPACE, slices
 
 DECAY = 0.6
 SYMBOLS = 64
@@ -217,7 +219,7 @@ def fit(documents: list[tuple[list[str], int]], seed: int = 1) -> ToxicityModel:
         chosen = {max(words, key=value.get) for words in toxic}
 
     offset = float(w[-1])
-    values = document_value([" ".join(words) for words, _ in documents], weights, offset)
+    values = document_value([" ".join(words) for words, _ in documents], weights, offset, joined=False)
     slope, shift = _sigmoid(values, np.array([label for _, label in documents], float))
     return ToxicityModel(weights.astype(np.float32), offset, slope, shift)
 
@@ -234,8 +236,29 @@ def _sigmoid(value: np.ndarray, label: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
-def document_value(texts: list[str] | pa.Array, weights: np.ndarray, offset: float) -> np.ndarray:
-    """Decision value of each whole text: that of its most toxic word; -1 for texts without one."""
+def _joined(codes: np.ndarray, first: np.ndarray, last: np.ndarray, together: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(symbols, first part of each) of the words that come from joining parts.
+
+    ``first`` and ``last`` bound the parts, ``together`` tells which belong to the part before. Results under three symbols are left out.
+    """
+    begins = np.flatnonzero(~together)
+    sizes = np.add.reduceat(last - first - 1, begins) if len(begins) else begins
+    parts = np.diff(np.append(begins, len(first)))
+    chosen = (parts > 1) & (sizes > 2)
+    some = np.repeat(chosen, parts)
+    inside = np.zeros(len(codes) + 1, np.int32)
+    inside[first[some] + 1] += 1
+    inside[last[some]] -= 1
+    keep = np.cumsum(inside[:-1]) > 0
+    keep[first[begins[chosen]]] = True
+    return np.append(codes[keep], 0).astype(codes.dtype), begins[chosen]
+
+
+def document_value(texts: list[str] | pa.Array, weights: np.ndarray, offset: float, joined: bool = True) -> np.ndarray:
+    """Decision value of each whole text: that of its most toxic word; -1 for texts without one.
+
+    With ``joined``, words broken up by punctuation or white space count in one piece too.
+    """
     column = texts if isinstance(texts, (pa.Array, pa.ChunkedArray)) else pa.array(texts, pa.string())
     out = np.full(len(column), -1.0)
     for first, data, offsets in slices(column, 1 << 18):
@@ -244,10 +267,19 @@ def document_value(texts: list[str] | pa.Array, weights: np.ndarray, offset: flo
         begins = offsets + np.arange(len(offsets))
         keep = spaced < 0xC0
         codes = CODES[spaced[keep]]
-        edges = np.flatnonzero(codes == 0)
-        starts = edges[:-1][np.diff(edges) > 1]
+        starts, ends = _bounds(codes)
         value = word_values(codes, weights) + offset
         row = np.searchsorted((np.cumsum(keep) - 1)[begins], starts, side="right") - 1
+        if joined and len(starts):
+            blank = np.cumsum(SPACE[spaced[keep]])[starts + 1]
+            alone = ends - starts == 2
+            same_word = np.diff(blank, prepend=-1) == 0
+            letters = np.append(False, alone[1:] & alone[:-1] & (row[1:] == row[:-1]))
+            for together in (same_word, letters):
+                whole, part = _joined(codes, starts, ends, together)
+                if len(part):
+                    value = np.append(value, word_values(whole, weights) + offset)
+                    row = np.append(row, row[part])
         if len(value):
             top = np.full(len(offsets) - 1, -np.inf)
             np.maximum.at(top, row, value)
