@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.llm import (
-    decontamination, language_model, pieces, privacy, quality, secrets, sharding, simhash, toxicity,
+    collocations, decontamination, language_model, pieces, privacy, quality, secrets, sharding, simhash, toxicity, vectors,
+    whitening,
 )
 
 SHARDS = [f"shard-{i:03d}" for i in range(256)]
@@ -66,3 +67,18 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def text_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under word counts and under the language model."""
     return language_model.score_documents(table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the eight directions of most variance, in standard deviations."""
+    return whitening.whiten(table(spark, folder, "embeddings"))
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of every embedding among those with a cosine of 0.95 or more."""
+    return vectors.near_vectors(table(spark, folder, "embeddings"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words occur together most beyond chance."""
+    return collocations.collocations(table(spark, folder, "documents"))
