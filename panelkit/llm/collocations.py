@@ -35,7 +35,7 @@ TOP = 2000
 # One in so many places begins a chunk.
 TRIGGER = 16
 # Distinct values are counted over about this many rows in a task before Spark adds them up.
-TALLY_ROWS = 1 << 20
+TALLY_ROWS = 1 << 18
 # Bits per frequent hash, and the most bits that are sent to the tasks.
 BITS_EACH, MOST_BITS = 32, 1 << 28
 
