@@ -20,7 +20,9 @@ from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,9 +33,13 @@ UNIGRAM, BPE = 1, 2
 THREADS = "2"
 # Characters encoded at once in a task; an encoding takes about a hundred times the memory of its text.
 BATCH_CHARS = 1 << 19
+# The same where only new words are encoded.
+WORD_BATCH_CHARS = 1 << 21
 # Words whose ids a process remembers, and the longest such word.
 CACHED_WORDS = 1 << 18
 CACHED_CHARS = 64
+# What an unknown piece decodes to, unless the model names something else.
+UNKNOWN_TEXT = " \u2047 "
 # A word with the spaces before it, in normalised text.
 CHUNK = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
@@ -51,6 +57,7 @@ class Model(NamedTuple):
     character_map: bytes
     dummy_prefix: bool
     strip_spaces: bool
+    unknown_text: str = UNKNOWN_TEXT
 
 
 def fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -93,7 +100,10 @@ def read_model(path: str) -> Model:
             trainer = dict(fields(value))
         elif number == 3:
             normalizer = dict(fields(value))
-    return Model(pieces, trainer.get(3, UNIGRAM), normalizer.get(2, b""), bool(normalizer.get(3, 1)), bool(normalizer.get(4, 1)))
+    return Model(
+        pieces, trainer.get(3, UNIGRAM), normalizer.get(2, b""), bool(normalizer.get(3, 1)), bool(normalizer.get(4, 1)),
+        trainer[44].decode() if 44 in trainer else UNKNOWN_TEXT,
+    )
 
 
 def merges(pieces: list[tuple[str, float, int]]) -> list[tuple[str, str]]:
@@ -119,59 +129,122 @@ def build_tokenizer(model: Model):
     if model.kind == BPE:
         core = models.BPE({p: i for i, p in enumerate(names)}, merges(model.pieces), unk_token=names[unknown], fuse_unk=True, byte_fallback=fallback)
     elif model.kind == UNIGRAM:
-        core = models.Unigram([(p, s) for p, s, _ in model.pieces], unknown, fallback)
+        # Normalised text has no spaces, so control and byte pieces under these names never match it.
+        core = models.Unigram([(p if kind in (NORMAL, USER_DEFINED) else f" {i}", s) for i, (p, s, kind) in enumerate(model.pieces)], unknown, False)
     else:
         raise ValueError(f"model type {model.kind} is neither unigram nor BPE")
     tokenizer = Tokenizer(core)
     steps = [normalizers.Precompiled(model.character_map)] if model.character_map else []
     if model.strip_spaces:
-        steps += [normalizers.Replace(Regex(" {2,}"), " "), normalizers.Strip()]
+        # The library also takes markers at the end for spaces, but no other white space.
+        steps += [normalizers.Replace(Regex(r), to) for r, to in ((" {2,}", " "), (r"\A ", ""), (rf"[ {MARK}]+\z", ""))]
     if model.dummy_prefix:
         steps.append(normalizers.Prepend(MARK))
     tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARK)])
     if not crosses_words(model):
         tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(CHUNK.pattern), "isolated")
-    strip = [decoders.Strip(" ", 1, 0)] if model.dummy_prefix else []
-    tokenizer.decoder = decoders.Sequence([decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse(), *strip])
+    tokenizer.decoder = decoders.Sequence([decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse()])
     tokenizer.add_tokens([AddedToken(p, normalized=False) for p, _, kind in model.pieces if kind == USER_DEFINED])
     return tokenizer
 
 
 class Encoder:
-    """Encodes batches of texts with a rebuilt tokenizer, each distinct word once while it is remembered."""
+    """Encodes and decodes batches of texts with a rebuilt tokenizer, each distinct word once while it is remembered."""
 
     def __init__(self, model: Model) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = build_tokenizer(model)
-        self.words: dict[str, list[int]] | None = None if crosses_words(model) else {}
+        self.by_word = not crosses_words(model)
+        self.words: dict[str, tuple[list[int], str]] = {}
         self.plain = Tokenizer(self.tokenizer.model)  # for words that are normalised already
         self.only_marks = model.dummy_prefix and not model.strip_spaces and not model.character_map
-
-    def normalize(self, text: str) -> str:
-        if self.only_marks:
-            return MARK + text.replace(" ", MARK)
-        return self.tokenizer.normalizer.normalize_str(text)
+        self.drops_marks = model.strip_spaces
+        self.drops_mark = model.dummy_prefix or model.strip_spaces
+        texts = {UNKNOWN: model.unknown_text, CONTROL: ""}
+        self.texts = [texts.get(kind, piece) for piece, _, kind in model.pieces]
+        kinds = [kind for _, _, kind in model.pieces]
+        self.unknown = kinds.index(UNKNOWN)
+        # Unknown characters become bytes here, where the rebuilt model leaves them as they are.
+        self.bytes = [i for i, kind in enumerate(kinds) if kind == BYTE] if model.kind == UNIGRAM else []
+
+    def ids_of(self, tokenizer, texts: list[str]) -> list[list[int]]:
+        if not self.bytes:
+            return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found = []
+        for e in tokenizer.encode_batch(texts, add_special_tokens=False):
+            ids = e.ids
+            if self.unknown in ids:
+                parts = ([self.bytes[b] for b in t.encode()] if i == self.unknown else [i] for i, t in zip(ids, e.tokens))
+                ids = list(chain.from_iterable(parts))
+            found.append(ids)
+        return found
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Ids of every text."""
-        if self.words is None:
-            return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        words = self.words
-        chunks = [CHUNK.findall(self.normalize(t)) if t else [] for t in texts]
-        new = list({c for part in chunks for c in part if c not in words})
-        words.update(zip(new, (e.ids for e in self.plain.encode_batch_fast(new, add_special_tokens=False))))
-        ids = [list(chain.from_iterable(map(words.__getitem__, part))) for part in chunks]
-        if len(words) > CACHED_WORDS:
-            words.clear()
-        for c in new:
-            if len(c) > CACHED_CHARS:
-                words.pop(c, None)
-        return ids
+        if self.by_word and self.only_marks:
+            return self.encode_words(pa.array(texts, pa.large_string()))[0].to_pylist()
+        return self.ids_of(self.tokenizer, texts)
+
+    def encode_words(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Ids of every text, and whether they decode to it, for models that only mark the spaces.
+
+        Every text gets the space that the model puts before it; words then start with their
+        spaces and fill the texts' buffer without gaps. Each distinct word is encoded and decoded
+        once, and the ids and the decoded texts are put together from those.
+        """
+        none, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
+        spaced = pc.if_else(pc.equal(texts, none), none, pc.binary_join_element_wise(none, texts, space))
+        n = len(spaced)
+        offsets = np.frombuffer(spaced.buffers()[1], np.int64)[spaced.offset : spaced.offset + n + 1]
+        low, high = offsets[0], offsets[-1]
+        data = np.frombuffer(spaced.buffers()[2] or b"", np.uint8)[low:high]
+        if not len(data):
+            return pa.array([[]] * n, pa.list_(pa.int32())), pa.array([True] * n, pa.bool_())
+        offsets = offsets - low
+        begins = data == 0x20
+        begins[1:] &= data[:-1] != 0x20
+        begins[offsets[:-1][offsets[:-1] < len(data)]] = True
+        start = np.append(np.flatnonzero(begins), len(data))
+        first = np.searchsorted(start, offsets)  # each text's first word
+        coded = pa.LargeStringArray.from_buffers(len(start) - 1, pa.py_buffer(start), pa.py_buffer(data)).dictionary_encode()
+        words, which = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+
+        new = [w for w in words if w not in self.words]
+        ids = self.ids_of(self.plain, [w.replace(" ", MARK) for w in new])
+        self.words.update(zip(new, zip(ids, self.decode(ids))))
+        known = [self.words[w] for w in words]
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()
+        for w in new:
+            if len(w) > CACHED_CHARS:
+                self.words.pop(w, None)
+
+        sizes = np.array([len(i) for i, _ in known])
+        flat = np.fromiter(chain.from_iterable(i for i, _ in known), np.int32, sizes.sum())
+        ends = np.append(0, np.cumsum(sizes[which]))
+        at = np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], sizes[which])
+        token_ids = pa.ListArray.from_arrays(pa.array(ends[first].astype(np.int32)), pa.array(flat[at]))
+
+        # Decoding drops the space before a text, and so before each word.
+        back = pa.array([" " + text for _, text in known], pa.large_string()).take(pa.array(which))
+        edges = np.frombuffer(back.buffers()[1], np.int64)[: len(back) + 1][first]
+        decoded = pa.LargeStringArray.from_buffers(n, pa.py_buffer(edges), back.buffers()[2])
+        return token_ids, pc.equal(spaced, decoded)
 
     def decode(self, ids: list[list[int]]) -> list[str]:
         """Text of every list of ids."""
-        return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+        texts, decode = self.texts, self.tokenizer.decoder.decode
+        return [decode(self.without_first_mark([texts[i] for i in part])) if part else "" for part in ids]
+
+    def without_first_mark(self, parts: list[str]) -> list[str]:
+        """Drops the mark before a text; a model that strips spaces drops those of all pieces up to the first word."""
+        for i, part in enumerate(parts):
+            if self.drops_mark and part.startswith(MARK):
+                parts[i] = part[1:]
+            if parts[i] or part and not self.drops_marks:
+                break
+        return parts
 
 
 def mismatches(encoder: Encoder, path: str, texts: list[str]) -> list[str]:
@@ -193,17 +266,15 @@ def load_encoder(path: str) -> Encoder:
     return encoder
 
 
-def groups(texts: list[str]) -> Iterator[list[str]]:
-    """Consecutive texts of about ``BATCH_CHARS`` characters together."""
-    part, size = [], 0
-    for text in texts:
-        part.append(text)
-        size += len(text)
-        if size >= BATCH_CHARS:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
+def groups(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Consecutive texts of about ``size`` bytes together."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+    first = 0
+    while first < len(texts):
+        before = ends[first - 1] if first else 0
+        last = min(len(texts), int(np.searchsorted(ends, before + size)) + 1)
+        yield texts.slice(first, last - first)
+        first = last
 
 
 def encode(df: DataFrame, model_path: str, text: str = "text") -> DataFrame:
@@ -219,19 +290,19 @@ def encode(df: DataFrame, model_path: str, text: str = "text") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_encoder(SparkFiles.get(name))
+        words = encoder.by_word and encoder.only_marks
         for batch in batches:
             row = 0
-            for texts in groups([t or "" for t in batch.column(len(others)).to_pylist()]):
-                ids = encoder.encode(texts)
-                back = encoder.decode(ids)
-                columns = [
-                    pa.array(ids, pa.list_(pa.int32())),
-                    pa.array([len(i) for i in ids], pa.int64()),
-                    pa.array([a == b for a, b in zip(texts, back)], pa.bool_()),
-                ]
-                rest = [c.slice(row, len(texts)) for c in batch.columns[:-1]]
-                yield pa.RecordBatch.from_arrays([*rest, *columns], [*others, *added])
-                row += len(texts)
+            texts = pc.fill_null(batch.column(len(others)).cast(pa.large_string()), "")
+            for part in groups(texts, WORD_BATCH_CHARS if words else BATCH_CHARS):
+                if words:
+                    ids, same = encoder.encode_words(part)
+                else:
+                    found = encoder.encode(part.to_pylist())
+                    ids, same = pa.array(found, pa.list_(pa.int32())), pc.equal(part, pa.array(encoder.decode(found), pa.large_string()))
+                rest = [c.slice(row, len(part)) for c in batch.columns[:-1]]
+                yield pa.RecordBatch.from_arrays([*rest, ids, pc.list_value_length(ids).cast(pa.int64()), same], [*others, *added])
+                row += len(part)
 
     types = [F.lit(None).cast(t).alias(n) for n, t in zip(added, ("array<int>", "long", "boolean"))]
     return df.select(*others, text).mapInArrow(run, df.select(*others, *types).schema)
