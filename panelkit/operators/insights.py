@@ -236,3 +236,14 @@ def describe(
         .select(name_col, "count", "mean", "std", "min", "q25", "q50", "q75", "max")
         .orderBy(order[F.col(name_col)])
     )
+
+
+def usage_change(staged: DataFrame, keys: Sequence[str] = ("zipcode", "year", "month"), target: str = preset.TARGET) -> DataFrame:
+    """Per group: mean change of log usage against the same household's same month of 2009, also in percent.
+
+    Only rows that have both values count; nothing is imputed.
+    """
+    same_month = F.coalesce(*[F.when(F.col("month") == m, F.col(lag)) for m, lag in enumerate(preset.LAG_COLUMNS, start=4)])
+    changes = staged.select(*keys, (F.col(target) - same_month).alias("change")).where("change is not null")
+    means = changes.groupBy(*keys).agg(F.count("*").alias("n_pairs"), F.avg("change").alias("avg_change"))
+    return means.withColumn("pct_change", 100 * (F.exp("avg_change") - 1))

@@ -154,3 +154,15 @@ def error_metrics(scored: DataFrame, label: str = "label", pred: str = "predicti
         "r2_score",
         "explained_variance",
     )
+
+
+def errors_by(scored: DataFrame, keys: Sequence[str], label: str = preset.TARGET, prediction: str = PREDICTION) -> DataFrame:
+    """Per group: tested rows, mean absolute error, bias (label minus prediction) and R-squared.
+
+    R-squared is NULL where all labels of a group are equal.
+    """
+    e, y = F.col(label) - F.col(prediction), F.col(label)
+    spread = F.when(F.min(y) < F.max(y), F.var_pop(y))
+    return scored.groupBy(*keys).agg(
+        F.count("*").alias("n_test"), F.avg(F.abs(e)).alias("mae"), F.avg(e).alias("bias"), (1 - F.avg(e * e) / spread).alias("r2")
+    )

@@ -180,6 +180,15 @@ def baseline_vs_ridge_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def out_of_time_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the ridge model, trained on 2010, for each month of 2011."""
+    rows = labelled(spark, data_dir)
+    first, last = preset.VALID_YEARS
+    fit = fit_ridge(rows.where(F.col("year") == first))
+    tested = fit.predict(rows.where(F.col("year") == last), PRED)
+    return regression.errors_by(tested, ["month"]).orderBy("month")
+
+
 # Plain linear regression ---------------------------------------------------------
 
 

@@ -28,7 +28,7 @@ from panelkit.operators.staging import stage_permissive, stage_strict
 from panelkit.plans.inputs import raw_usage, read_table, strict_staging
 from panelkit.session import shared_root
 from panelkit.sources import csv_files, csv_records
-from panelkit.sources.tables import PanelStore, WriteReport, new_version, split_required
+from panelkit.sources.tables import PanelStore, WriteReport, described, new_version, split_required
 
 log = logging.getLogger(__name__)
 
@@ -101,7 +101,7 @@ def publish_curated(store: PanelStore, curated: DataFrame, version: str | None =
     """Quarantines rows with a NULL required column and publishes the rest by replacement."""
     good, bad = split_required(curated)
     store.overwrite("curated_quarantine", bad)
-    store.publish("curated_usage", good, ["period_date"], CLUSTER_KEYS, version)
+    store.publish("curated_usage", described(good), ["period_date"], CLUSTER_KEYS, version)
     return store.read_published("curated_usage")
 
 

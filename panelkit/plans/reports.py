@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit import preset
-from panelkit.operators import impute, insights, quality, sampling, staging
+from panelkit.operators import impute, insights, left_out, quality, sampling, staging
 from panelkit.plans.inputs import (
     median_curated,
     permissive_staging,
@@ -210,3 +210,13 @@ def mozip_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 def usage_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed readings more than 1.5 log units from their cell's exact median."""
     return impute.usage_outliers(strict_staging(spark, data_dir))
+
+
+def median_fill_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the median cascade's fills miss known usage, per tier, leaving out each reading in turn."""
+    return left_out.median_backtest(strict_staging(spark, data_dir))
+
+
+def usage_change_since_2009(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change in household usage against the same month of 2009, per zip code and billing month."""
+    return insights.usage_change(strict_staging(spark, data_dir))

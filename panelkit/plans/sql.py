@@ -357,3 +357,81 @@ m1 AS (SELECT year, month, mozip, quantile_cont(lusage, 0.5) AS m
 SELECT s.hh_id, s.year, s.month, s.mozip, s.lusage, m1.m AS cell_median, s.lusage - m1.m AS deviation
 FROM staged s JOIN m1 ON s.year = m1.year AND s.month = m1.month AND s.mozip = m1.mozip
 WHERE s.lusage IS NOT NULL AND abs(s.lusage - m1.m) > 1.5"""
+
+# One row per household-month of the delivered readings, filled by the median cascade.
+CURATED_READINGS_CTE = f"""
+latest AS (
+  SELECT * FROM usage_readings
+  WHERE year IN (2010, 2011) AND month BETWEEN 4 AND 8
+    AND zipcode IS NOT NULL AND mozip IS NOT NULL AND hh_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY hh_id, year, month
+                             ORDER BY lusage IS NOT NULL DESC, received_at DESC, reading_id DESC) = 1
+),
+m1 AS (SELECT year, month, mozip, quantile_cont(lusage, 0.5) AS m FROM latest GROUP BY ALL),
+m2 AS (SELECT zipcode, month, quantile_cont(lusage, 0.5) AS m FROM latest GROUP BY ALL),
+m3 AS (SELECT quantile_cont(lusage, 0.5) AS m FROM latest),
+curated_readings AS (
+  SELECT l.* EXCLUDE (reading_id, delivery_id, received_at) REPLACE (coalesce(lusage, m1.m, m2.m, m3.m) AS lusage),
+         make_date(CAST(year AS INTEGER), CAST(month AS INTEGER), 1) AS period_date, {RUN_TS} AS ingestion_ts,
+         lusage IS NULL AS was_imputed,
+         CASE WHEN lusage IS NULL THEN 'median_by_mozip_zipcode_month' END AS impute_strategy
+  FROM latest l LEFT JOIN m1 USING (year, month, mozip) LEFT JOIN m2 USING (zipcode, month) CROSS JOIN m3
+)"""
+
+CURATED_DEDUP = "WITH" + CURATED_READINGS_CTE + "\nSELECT " + ", ".join(_RAW_NAMES) + """,
+       period_date, ingestion_ts, was_imputed, impute_strategy
+FROM curated_readings"""
+
+ZIP_MONTH_ENERGY = "WITH" + CURATED_READINGS_CTE + """
+SELECT zipcode, year, month, count(*) AS n_households, sum(exp(lusage)) AS total_kwh,
+       sum(exp(lusage)) / count(*) AS avg_kwh,
+       sum(CASE WHEN was_imputed THEN exp(lusage) WHEN lusage IS NOT NULL THEN 0 END) AS imputed_kwh
+FROM curated_readings
+GROUP BY zipcode, year, month"""
+
+DELIVERY_MONITOR = """
+WITH kinds AS (
+  SELECT *, CASE
+    WHEN hh_id IS NULL OR year IS NULL OR month IS NULL THEN 'unkeyed'
+    WHEN row_number() OVER history = 1 THEN 'new'
+    WHEN lusage IS NOT DISTINCT FROM lag(lusage) OVER history THEN 'repeated'
+    ELSE 'corrected' END AS kind
+  FROM usage_readings
+  WINDOW history AS (PARTITION BY hh_id, year, month ORDER BY received_at, reading_id)
+)
+SELECT delivery_id, max(received_at) AS received_at, count(*) AS n_rows,
+       count(*) FILTER (WHERE kind = 'new') AS n_new, count(*) FILTER (WHERE kind = 'repeated') AS n_repeated,
+       count(*) FILTER (WHERE kind = 'corrected') AS n_corrected, count(*) FILTER (WHERE kind = 'unkeyed') AS n_unkeyed,
+       count(*) FILTER (WHERE lusage IS NULL) AS n_missing
+FROM kinds GROUP BY delivery_id"""
+
+LAYER_RECONCILIATION = "WITH" + STAGED_CTE + """
+SELECT r.year, r.month, count(*) AS n_raw,
+       (SELECT count(*) FROM staged s WHERE s.year = r.year AND s.month = r.month) AS n_staged,
+       (SELECT count(*) FROM staged s WHERE s.year = r.year AND s.month = r.month AND hh_id IS NOT NULL) AS n_curated,
+       (SELECT count(*) FROM staged s WHERE s.year = r.year AND s.month = r.month AND hh_id IS NOT NULL AND lusage IS NULL)
+         AS n_imputed
+FROM raw_usage r GROUP BY r.year, r.month"""
+
+MEDIAN_FILL_BACKTEST = "WITH" + STAGED_CTE + """,
+others AS (
+  SELECT lusage,
+         quantile_cont(lusage, 0.5) OVER (PARTITION BY year, month, mozip
+           ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW) AS m1,
+         quantile_cont(lusage, 0.5) OVER (PARTITION BY zipcode, month
+           ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW) AS m2,
+         quantile_cont(lusage, 0.5) OVER (
+           ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW) AS m3
+  FROM staged WHERE lusage IS NOT NULL
+)
+SELECT tier, count(*) AS n, avg(abs(e)) AS mae, sqrt(avg(e * e)) AS rmse, avg(e) AS bias
+FROM (SELECT CASE WHEN m1 IS NOT NULL THEN 1 WHEN m2 IS NOT NULL THEN 2 WHEN m3 IS NOT NULL THEN 3 END AS tier,
+             coalesce(m1, m2, m3) - lusage AS e FROM others)
+WHERE tier IS NOT NULL GROUP BY tier ORDER BY tier"""
+
+USAGE_CHANGE_SINCE_2009 = "WITH" + STAGED_CTE + """
+SELECT zipcode, year, month, count(*) AS n_pairs, avg(change) AS avg_change, 100 * (exp(avg(change)) - 1) AS pct_change
+FROM (SELECT *, lusage - CASE month WHEN 4 THEN lusage1 WHEN 5 THEN lusage2 WHEN 6 THEN lusage3
+                                    WHEN 7 THEN lusage4 WHEN 8 THEN lusage5 END AS change FROM staged)
+WHERE change IS NOT NULL
+GROUP BY zipcode, year, month"""

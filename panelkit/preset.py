@@ -60,19 +60,38 @@ MONTH_RANGE = (4, 8)
 STAGING_COLUMNS = RAW_COLUMNS + ["period_date", "ingestion_ts"]
 PROVENANCE_COLUMNS = ["was_imputed", "impute_strategy"]
 CURATED_COLUMNS = STAGING_COLUMNS + PROVENANCE_COLUMNS
-CURATED_SCHEMA = T.StructType(
-    [T.StructField(n, t, True) for n, t in RAW_FIELDS]
-    + [
-        T.StructField("period_date", T.DateType(), True),
-        T.StructField("ingestion_ts", T.TimestampType(), True),
-        T.StructField("was_imputed", T.BooleanType(), True),
-        T.StructField("impute_strategy", T.StringType(), True),
-    ]
-)
-
 # Columns the curated table declares NOT NULL.
 REQUIRED_COLUMNS = ["hh_id", "year", "month", "zipcode", "mozip", "period_date", "ingestion_ts"]
 
+# What each curated column holds; stored with the table.
+DESCRIPTIONS = {
+    "hh_id": "Pseudonymous household id",
+    "year": "Billing year",
+    "month": "Billing month, 1 to 12",
+    "zipcode": "Anonymised zip code of the household",
+    "mozip": "Cell of zip code, year and month, as delivered",
+    "lusage": "Natural log of the month's electricity use in kWh; filled where was_imputed is true",
+    **{f"lusage{i}": f"Natural log of the household's kWh in {m} 2009" for i, m in enumerate(("April", "May", "June", "July", "August", "September"), 1)},
+    "children": "Whether children live in the household",
+    **{f"hhsize{n}": f"Whether {n} people live in the household" for n in (2, 3, 4)},
+    "hhsize5plus": "Whether five or more people live in the household",
+    **{f"income{n}": f"Whether the household's income lies in band {n}" for n in range(2, 10)},
+    "owner": "Whether the household owns its home",
+    "size_sqft": "Floor area in square feet",
+    "period_date": "First day of the billing month",
+    "ingestion_ts": "When the run that staged the row started",
+    "was_imputed": "Whether lusage was missing and has been filled",
+    "impute_strategy": "How lusage was filled; NULL where it was observed",
+}
+CURATED_SCHEMA = T.StructType([
+    T.StructField(name, kind, True, {"comment": DESCRIPTIONS[name], "required": name in REQUIRED_COLUMNS})
+    for name, kind in [
+        *RAW_FIELDS,
+        ("period_date", T.DateType()), ("ingestion_ts", T.TimestampType()),
+        ("was_imputed", T.BooleanType()), ("impute_strategy", T.StringType()),
+    ]
+])
+
 # Imputation strategy labels written to impute_strategy.
 MEDIAN_STRATEGY = "median_by_mozip_zipcode_month"
 RIDGE_STRATEGY = "ridge_linear_model"

@@ -23,12 +23,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from panelkit import preset
+from panelkit.operators.latest import latest_per_key
 from panelkit.operators.quality import required_field_violations
 
 log = logging.getLogger(__name__)
@@ -135,11 +136,39 @@ class PanelStore:
 
     publish = overwrite
 
+    def merge(self, name: str, df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+        """Adds ``df`` to table ``name``, keeping one row per ``keys``: the last by ``order``.
+
+        Returns the merged table. Batches may come in any order and more than once; the result is
+        the same as from all of them together. The merged rows replace the table as a new version,
+        so readers see it before or after the merge. Creates the table if there is none.
+        """
+        rows = latest_per_key(df, keys, order)
+        if self.exists(name):
+            rows = latest_per_key(self.read(name).unionByName(rows), keys, order)
+        self.overwrite(name, rows)
+        return self.read(name)
+
     def register(self, *names: str) -> None:
         """Makes the current versions of the tables queryable by name in SQL."""
         for name in names:
             self.read(name).createOrReplaceTempView(name)
 
+    def sql(self, statement: str, *names: str) -> DataFrame:
+        """The result of a SQL statement that reads the named tables of this store."""
+        self.register(*names)
+        return self.spark.sql(statement)
+
+    def describe(self, name: str) -> DataFrame:
+        """One row per column of ``name``, in order, as stored with the table: type, required flag, description."""
+        rows = [
+            (i, f.name, f.dataType.simpleString(), bool(f.metadata.get("required", False)), f.metadata.get("comment"))
+            for i, f in enumerate(self.schema(name).fields, start=1)
+        ]
+        return self.spark.createDataFrame(
+            rows, "position long, column_name string, data_type string, required boolean, description string"
+        )
+
     def append(
         self, name: str, df: DataFrame, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
     ) -> None:
@@ -212,6 +241,13 @@ class PanelStore:
 
     read_published = read
 
+
+def described(df: DataFrame, schema: T.StructType = preset.CURATED_SCHEMA) -> DataFrame:
+    """``df`` with the descriptions and required flags that ``schema`` has for its columns."""
+    known = {f.name: f.metadata for f in schema.fields}
+    return df.select(*[F.col(c).alias(c, metadata=known[c]) if c in known else F.col(c) for c in df.columns])
+
+
 def new_version() -> str:
     """A unique, time-ordered version id."""
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from panelkit.plans import access, models, publish
+from panelkit.plans import access, layers, models, publish, readings
 from panelkit.plans import sql as ref
 from tests.compare import assert_same_rows, duck_rows
 
@@ -16,6 +16,10 @@ CASES = [
     (publish.append_curated, ref.APPENDED_TWICE, False),
     (publish.partitioned_write, ref.ROWS_PER_PERIOD, True),
     (publish.duplicate_uploads, ref.DUPLICATE_UPLOADS, False),
+    (readings.curated_dedup, ref.CURATED_DEDUP, False),
+    (readings.zip_month_energy, ref.ZIP_MONTH_ENERGY, False),
+    (readings.delivery_monitor, ref.DELIVERY_MONITOR, False),
+    (layers.layer_reconciliation, ref.LAYER_RECONCILIATION, False),
     (models.numeric_feature_medians, ref.NUMERIC_FEATURE_MEDIANS, False),
     (models.categorical_feature_modes, ref.CATEGORICAL_FEATURE_MODES, False),
     (models.one_hot_features, ref.ONE_HOT_FEATURES, False),

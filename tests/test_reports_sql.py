@@ -39,6 +39,8 @@ CASES = [
     (reports.household_coverage, ref.HOUSEHOLD_COVERAGE, False),
     (reports.mozip_consistency, ref.MOZIP_CONSISTENCY, True),
     (reports.usage_outliers, ref.USAGE_OUTLIERS, False),
+    (reports.median_fill_backtest, ref.MEDIAN_FILL_BACKTEST, True),
+    (reports.usage_change_since_2009, ref.USAGE_CHANGE_SINCE_2009, False),
 ]
 
 
