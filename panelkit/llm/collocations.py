@@ -34,8 +34,8 @@ LEAST = 100
 TOP = 2000
 # One in so many places begins a chunk.
 TRIGGER = 16
-# Distinct values are counted over about this many rows in a task before Spark adds them up.
-TALLY_ROWS = 1 << 18
+# Distinct chunks, then distinct phrases, are counted over about this many rows in a task before Spark adds them up.
+CHUNK_ROWS, PHRASE_ROWS = 1 << 18, 1 << 20
 # Bits per frequent hash, and the most bits that are sent to the tasks.
 BITS_EACH, MOST_BITS = 32, 1 << 28
 
@@ -88,8 +88,8 @@ def chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, pa.Array,
     return words.row[first], take_spans(single, place[words.start[first]], place[words.end[to] - 1] + 1), ends_piece
 
 
-def tallied(tables: Iterator[pa.Table], keys: list[str]) -> Iterator[pa.RecordBatch]:
-    """Adds up column n of rows with equal keys, for about TALLY_ROWS rows at a time."""
+def tallied(tables: Iterator[pa.Table], keys: list[str], at_once: int) -> Iterator[pa.RecordBatch]:
+    """Adds up column n of rows with equal keys, for about ``at_once`` rows at a time."""
 
     def total(parts: list[pa.Table]) -> Iterator[pa.RecordBatch]:
         if parts:
@@ -103,7 +103,7 @@ def tallied(tables: Iterator[pa.Table], keys: list[str]) -> Iterator[pa.RecordBa
     for table in tables:
         held.append(table)
         rows += len(table)
-        if rows >= TALLY_ROWS:
+        if rows >= at_once:
             yield from total(held)
             held, rows = [], 0
     yield from total(held)
@@ -119,7 +119,7 @@ def parse(df: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
                     row, chunk, ends = chunks(data, offsets)
                     yield pa.table({"lang": batch.column(0).take(pa.array(row + begin)), "chunk": chunk, "ends_piece": ends, "n": np.ones(len(row), np.int64)})
 
-        yield from tallied(found(), ["lang", "chunk", "ends_piece"])
+        yield from tallied(found(), ["lang", "chunk", "ends_piece"], CHUNK_ROWS)
 
     named = df.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text"))
     counted = named.mapInArrow(run, "lang string, chunk string, ends_piece boolean, n long")
@@ -178,7 +178,7 @@ def per_chunk(parsed: DataFrame, phrases: Callable[[Words, np.ndarray, np.ndarra
                         lang = {"lang": batch["lang"].take(pa.array(of))} if "lang" in keys else {}
                         yield pa.table({**lang, **columns, "n": n[of]})
 
-        yield from tallied(found(), keys)
+        yield from tallied(found(), keys, PHRASE_ROWS)
 
     return parsed.mapInArrow(run, schema).groupBy(*keys).agg(F.sum("n").alias("n"))
 
