@@ -206,7 +206,7 @@ def frequent_phrases(parsed: DataFrame, words: DataFrame, least: int = LEAST) ->
         use = known[at] & known[at + 1] & counts[at]
         yield {"at": at[use], "hash": h[use].view(np.int64)}
 
-    known_pairs = marked(per_chunk(parsed, pair_hashes, ["hash"], "hash long, n long").where(F.col("n") >= least))
+    known_pairs = marked(saved(per_chunk(parsed, pair_hashes, ["hash"], "hash long, n long").where(F.col("n") >= least)))
 
     def phrases(w: Words, salt: np.ndarray, counts: np.ndarray) -> Iterator[dict]:
         at, h = pairs(w, salt)
