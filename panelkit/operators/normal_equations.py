@@ -14,13 +14,10 @@ directly.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Sequence
 
 import numpy as np
 
-log = logging.getLogger(__name__)
-
 # Conjugate gradients end when the residual has shrunk by this factor.
 RESIDUAL = 1e-14
 MAX_STEPS = 20_000
@@ -32,6 +29,10 @@ SETTLED = 1e-11
 IDLE_PULLS = 5
 
 
+class NotSettledError(ArithmeticError):
+    """The weights of a fit did not settle, so there is no result to use."""
+
+
 class Groups:
     """The cells of each value of one category."""
 
@@ -123,8 +124,7 @@ def conjugate_gradients(apply: Callable[[np.ndarray], np.ndarray], rhs: np.ndarr
         scaled = left / diagonal
         before, size = size, (left * scaled).sum(axis=0)
         step = scaled + step * (np.where(open_, size, 0) / np.where(open_, before, 1))
-    log.warning("regression weights have not settled after %s steps; the largest residual is %.1e", MAX_STEPS, np.abs(left).max())
-    return x
+    raise NotSettledError(f"regression weights have not settled after {MAX_STEPS} steps; the largest residual is {np.abs(left).max():.1e}")
 
 
 def fit_weights(
@@ -153,5 +153,4 @@ def fit_weights(
         least = min(least, moved)
         if idle == IDLE_PULLS or moved <= SETTLED * max(np.abs(x).max(initial=0) for x in weights):
             return weights
-    log.warning("least-squares weights still move by %.1e after %s steps", moved, MAX_PULLS)
-    return weights
+    raise NotSettledError(f"least-squares weights still move by {moved:.1e} after {MAX_PULLS} steps")
