@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -156,7 +157,7 @@ class Encoder:
 
         self.tokenizer = build_tokenizer(model)
         self.by_word = not crosses_words(model)
-        self.words: dict[str, tuple[list[int], str]] = {}
+        self.words: dict[str, tuple[array, str | None]] = {}
         self.plain = Tokenizer(self.tokenizer.model)  # for words that are normalised already
         self.only_marks = model.dummy_prefix and not model.strip_spaces and not model.character_map
         self.drops_marks = model.strip_spaces
@@ -212,7 +213,9 @@ class Encoder:
 
         new = [w for w in words if w not in self.words]
         ids = self.ids_of(self.plain, [w.replace(" ", MARK) for w in new])
-        self.words.update(zip(new, zip(ids, self.decode(ids))))
+        # The space before a word is dropped when decoding; most words then come back as they were.
+        back = (None if w[1:] == text else " " + text for w, text in zip(new, self.decode(ids)))
+        self.words.update(zip(new, zip((array("i", i) for i in ids), back)))
         known = [self.words[w] for w in words]
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
@@ -226,8 +229,7 @@ class Encoder:
         at = np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], sizes[which])
         token_ids = pa.ListArray.from_arrays(pa.array(ends[first].astype(np.int32)), pa.array(flat[at]))
 
-        # Decoding drops the space before a text, and so before each word.
-        back = pa.array([" " + text for _, text in known], pa.large_string()).take(pa.array(which))
+        back = pa.array([w if text is None else text for w, (_, text) in zip(words, known)], pa.large_string()).take(pa.array(which))
         edges = np.frombuffer(back.buffers()[1], np.int64)[: len(back) + 1][first]
         decoded = pa.LargeStringArray.from_buffers(n, pa.py_buffer(edges), back.buffers()[2])
         return token_ids, pc.equal(spaced, decoded)
