@@ -27,7 +27,7 @@ from panelkit.operators.partitioning import spread
 from panelkit.operators.staging import stage_permissive, stage_strict
 from panelkit.plans.inputs import raw_usage, read_table, strict_staging
 from panelkit.session import shared_root
-from panelkit.sources import csv_files, csv_records
+from panelkit.sources import csv_blocks, csv_files, csv_records
 from panelkit.sources.tables import PanelStore, WriteReport, described, new_version, split_required
 
 log = logging.getLogger(__name__)
@@ -167,6 +167,29 @@ def load_csv_files(spark: SparkSession, location: str) -> DataFrame:
     return store.read("raw_usage").select(*preset.RAW_COLUMNS)
 
 
+def load_large_csv(spark: SparkSession, location: str) -> DataFrame:
+    """Replaces the raw panel with the records of a large CSV file that many tasks read together.
+
+    A file with a bad record is refused: the raw panel stays as it is, or empty if there was none.
+    The report of the load is stored as ``file_load_report``.
+    """
+    store = default_store(spark, location, "large-csv")
+    # Every step reads what the one before stored, so the file is divided and parsed once.
+    store.overwrite("record_parts", csv_blocks.record_parts(spark, location))
+    store.overwrite("file_records", csv_records.parse_records(csv_blocks.records(store.read("record_parts"))))
+    parsed = store.read("file_records")
+    store.overwrite("file_load_report", csv_files.file_report(parsed))
+    refused = store.read("file_load_report").where(F.col("reason").isNotNull()).first()
+    rows = parsed.select(*preset.RAW_COLUMNS).withColumn(RAW_PARTITION, period_date())
+    store.create("raw_usage", rows.schema, partition_by=[RAW_PARTITION])
+    if refused:
+        log.warning("refused %s: %s", refused["file"], refused["reason"])
+    else:
+        store.overwrite("raw_usage", rows, partition_by=[RAW_PARTITION], cluster_by=CLUSTER_KEYS)
+        log.info("loaded %s rows from %s", store.read("raw_usage").count(), location)
+    return store.read("raw_usage").select(*preset.RAW_COLUMNS)
+
+
 def upload_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per delivered file: records, loaded or rejected, and why."""
     return csv_records.load_report(uploads(spark, data_dir))
