@@ -14,7 +14,8 @@ over the weight of the union.
 4. The exact weighted similarity decides.
 
 Items of fewer than five words have no shingle; a document leaks them if it holds all their words
-in a row. Case and ASCII punctuation are ignored. In scripts written without spaces every character
+in a row. Such a match may be mere chance, so documents are dropped only for items whose words would
+hardly meet by chance in as much text as there is. Case and ASCII punctuation are ignored. In scripts written without spaces every character
 counts as a word.
 """
 
@@ -34,6 +35,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BLOCKS = 16
 RADIUS = 2 * BLOCKS - 1
+# Places in all documents where an item's words may be expected to meet by chance, as a power of two.
+CHANCE = -20
 # Items that one pass over the documents looks for; more take further passes.
 ITEMS_PER_PASS = 32_768
 WINDOWS_AT_ONCE = 4096
@@ -64,6 +67,7 @@ class Items(NamedTuple):
     prints: np.ndarray  # (item, block)
     near: np.ndarray  # (block, byte, item as bits): items whose block differs from the byte in at most one bit
     short: dict[int, tuple[np.ndarray, np.ndarray]]  # by number of words below five: sorted hashes and their items
+    words: list[np.ndarray]  # hashes of each item's words
 
 
 def plain_words(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray]:
@@ -101,11 +105,12 @@ def _signs(hashes: np.ndarray) -> np.ndarray:
 
 def index_items(ids: list, texts: list[str | None]) -> Items | None:
     """The index of some items; None if no text has a word."""
-    found, short = [], []
+    found, short, texts_words = [], [], []
     column = pa.array(texts, pa.string())
     for first, data, offsets in slices(column):
         words, hashed = plain_words(data, offsets)
         counts = np.bincount(words.row, minlength=len(offsets) - 1)
+        texts_words += np.split(hashed, np.cumsum(counts)[:-1])
         for size in range(1, SHINGLE + 1):
             hashes, row, _ = shingles(words, hashed, size)
             edges = np.searchsorted(row, np.arange(len(offsets)))
@@ -125,14 +130,16 @@ def index_items(ids: list, texts: list[str | None]) -> Items | None:
     lookup = np.zeros(1 << 20, bool)
     lookup[known >> np.uint64(44)] = True
     # Short items are numbered after the others.
+    order = [*(i for i, _ in found), *(i for *_, i in short)]
     by_size = {}
     for size in sorted({s for s, *_ in short}):
         pairs = sorted((h, len(found) + i) for i, (s, h, _) in enumerate(short) if s == size)
         by_size[size] = np.array([h for h, _ in pairs], np.uint64), np.array([i for _, i in pairs])
     return Items(
-        np.array([ids[i] for i in [*(i for i, _ in found), *(i for *_, i in short)]], dtype=object),
+        np.array([ids[i] for i in order], dtype=object),
         np.array([len(h) + SHINGLE - 1 for _, h in found]), sets,
         known, weights, float(np.log1p(len(found))), lookup, prints, near, by_size,
+        [texts_words[i] for i in order],
     )
 
 
@@ -257,16 +264,51 @@ def leaks(
     return out
 
 
+def telling_items(df: DataFrame, index: Items, text: str = "text") -> np.ndarray:
+    """Whether each item says more than chance would: its words, drawn as often as ``df`` has them, would hardly meet.
+
+    With word shares p in N words of text, the words of an item are expected to meet in N * p1 * p2 * ... places.
+    """
+    wanted = np.unique(np.concatenate(index.words))
+    shared = df.sparkSession.sparkContext.broadcast(wanted)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        counts, total = np.zeros(len(known), np.int64), 0
+        for batch in batches:
+            for _, data, offsets in slices(batch.column(0)):
+                ids, n = np.unique(plain_words(data, offsets)[1], return_counts=True)
+                at = np.minimum(np.searchsorted(known, ids), len(known) - 1)
+                hit = known[at] == ids
+                counts[at[hit]] += n[hit]
+                total += int(n.sum())
+        seen = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(seen, -1)), pa.array(np.append(counts[seen], total))], ["word", "n"])
+
+    # One row per word of the items at most; -1 stands for all words.
+    rows = df.select(text).mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
+    found = dict(zip(rows.column("word").to_pylist(), rows.column("n").to_pylist()))
+    total = np.log2(max(found.pop(-1, 0), 1))
+    counts = np.ones(len(wanted))
+    counts[list(found)] = list(found.values())
+    bits = total - np.log2(counts)
+    return np.array([total - bits[np.searchsorted(wanted, words)].sum() <= CHANCE for words in index.words])
+
+
 def drop_leaking(df: DataFrame, benchmark: DataFrame, item: str = "item_id", text: str = "text", least: float = SIMILARITY) -> DataFrame:
-    """The rows of ``df`` whose text leaks no benchmark item, unchanged."""
-    place = df.columns.index(text)
+    """The rows of ``df`` whose text leaks no benchmark item that says more than chance would, unchanged.
+
+    Rows with a null or empty text stay; so does every row if either table is empty.
+    """
+    place, documents = df.columns.index(text), df
     for index in _passes(benchmark, item, text):
-        shared = df.sparkSession.sparkContext.broadcast(index)
+        shared = df.sparkSession.sparkContext.broadcast((index, telling_items(documents, index, text)))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
+                items, telling = shared.value
                 clean = np.ones(batch.num_rows, bool)
-                clean[[row for row, *_ in batch_leaks(batch.column(place), shared.value, least)]] = False
+                clean[[row for row, which, *_ in batch_leaks(batch.column(place), items, least) if telling[which]]] = False
                 yield batch.filter(pa.array(clean))
 
         df = df.mapInArrow(run, df.schema)

@@ -191,9 +191,11 @@ def score(df: DataFrame, model: LanguageModel, counts: DataFrame, text: str = "t
     """Replaces the text column by n_tokens, n_known, train_tokens, base_score and score.
 
     ``base_score`` is the log10 probability under smoothed word counts alone, ``score`` that of
-    the model. A null or empty text is its end token alone.
+    the model. A null or empty text is its end token alone. Input columns with the name of a
+    result give way to it.
     """
-    others = [c for c in df.columns if c != text]
+    results = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+    others = [c for c in df.columns if c not in (text, *results)]
     extra = "n_tokens long, n_known long, counted double, chosen double, rare array<long>"
     names = [x.split()[0] for x in extra.split(", ")]
     shared = df.sparkSession.sparkContext.broadcast(model)

@@ -254,7 +254,9 @@ def find_personal_data(df: DataFrame, text: str = "text") -> DataFrame:
     """Replaces the text column by counts per kind, ``base_sha256`` of the entities' spans and all ``spans``.
 
     Spans of disclosing terms follow those of the entities. Null and empty texts have none.
+    Input columns with the name of a result give way to it.
     """
+    df = df.drop(*{"base_sha256", "spans", *(f"n_{k}" for k in KINDS)} - {text})
     others = [c for c in df.columns if c != text]
     found = saved(entities(df, text))
     extra = disclosing_terms(found, df, text)

@@ -6,8 +6,8 @@ punctuation. Two fixed rules reject texts that are too short or too repetitive.
 All further rules compare a share with a fence computed from the corpus itself:
 one mergeable quantile sketch per measure, language and source gives the upper
 quartile and the spread, and a document far above the fence of its own group is
-rejected. Groups with few documents take the merged sketch of their language, and
-languages with few take the one of the whole corpus.
+rejected. The fewer documents a group has, the more its fence leans on that of its
+language, and a small language's on that of the whole corpus, without any switch.
 
 Everything is a built-in Spark expression; no Python runs on the executors.
 """
@@ -30,8 +30,8 @@ MAX_REPEATED_PERCENT = 20
 REACH = 4.0
 # Measure -> least spread, so that a group where nearly all documents have the same value keeps some room.
 SPREADS = {"symbol_share": 0.01, "capital_share": 0.02, "mark_share": 0.02, "word_length": 1.0, "copied_lines": 0.1}
-# Documents a group needs for fences of its own.
-MIN_GROUP = 200
+# The wider group's quartiles count as much as this many documents of the group itself.
+PRIOR_DOCS = 20
 SKETCH_SIZE = 400
 
 SPACE = r" \t-\r"
@@ -132,12 +132,14 @@ def fences(measured: DataFrame, lang: str = "lang", source: str = "source") -> D
     joined = groups.join(by_lang, groups[lang].eqNullSafe(by_lang["_lang"]), "left").crossJoin(F.broadcast(merged([], "all_")))
 
     def fence(k: str) -> Column:
-        sketch = (
-            F.when(F.col("n") >= MIN_GROUP, F.col(k))
-            .when(F.col("lang_n") >= MIN_GROUP, F.col(f"lang_{k}"))
-            .otherwise(F.col(f"all_{k}"))
-        )
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        def quartile(q: float) -> Column:
+            value = F.kll_sketch_get_quantile_double(f"all_{k}", F.lit(q))
+            for prefix in ("lang_", ""):
+                n = F.col(f"{prefix}n")
+                value = (n * F.kll_sketch_get_quantile_double(prefix + k, F.lit(q)) + PRIOR_DOCS * value) / (n + PRIOR_DOCS)
+            return value
+
+        low, high = quartile(0.25), quartile(0.75)
         return high + REACH * F.greatest(high - low, F.lit(SPREADS[k]))
 
     return joined.select(F.col(lang).alias("_lang"), F.col(source).alias("_source"), F.struct(*[fence(k).alias(k) for k in SPREADS]).alias("fences"))
@@ -171,6 +173,7 @@ def assess(df: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "
 def keep_good(df: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
     """The rows of ``df`` that pass the fixed and the adaptive rules, with their columns unchanged.
 
+    Null and empty texts fail the fixed rules; an empty table stays empty.
     Texts are measured twice, once for the fences and once to judge, instead of being shuffled or stored.
     """
     slim = df.select(F.col(lang).alias("lang"), F.col(source).alias("source"), F.col(text).alias("text"))

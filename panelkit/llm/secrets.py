@@ -14,8 +14,10 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -146,11 +148,12 @@ def find_secrets(text: str | None, hard: Callable[[str], bool] = is_secret) -> l
         spans += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     if any(k in lower for k in CONTEXT_WORDS):
-        known = list(spans)
+        known = sorted((a, b) for _, a, b in spans)
+        ends = [-1, *accumulate((b for _, b in known), max)]
         for m in CONTEXT.finditer(text):
             start, end = m.span(1)
             end -= len(m[1]) - len(m[1].rstrip(".:!?)"))
-            if not any(a < end and start < b for _, a, b in known) and hard(text[start:end]):
+            if ends[bisect_left(known, (end,))] <= start and hard(text[start:end]):
                 spans.append((GUESSED, start, end))
     order = {k: i for i, k in enumerate((*KINDS, GUESSED))}
     return sorted(spans, key=lambda s: (s[1], order[s[0]]))
@@ -163,10 +166,10 @@ def join_spans(spans: list[tuple[str, int, int]]) -> str:
 def scan(df: DataFrame, text: str = "text") -> DataFrame:
     """Replaces the text column by counts per kind, ``base_sha256`` of the pattern spans and all ``spans``.
 
-    Null and empty texts have no spans.
+    Null and empty texts have no spans. Input columns with the name of a result give way to it.
     """
-    others = [c for c in df.columns if c != text]
     names = [*(f"n_{k}" for k in KINDS), "base_sha256", "spans"]
+    others = [c for c in df.columns if c not in (text, *names)]
     ranks = df.sparkSession.sparkContext.broadcast(word_ranks(df, text))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
