@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,13 @@ from panelkit.operators.impute import impute_median_cascade
 from panelkit.operators.staging import in_window, run_stamp
 from panelkit.plans.inputs import read_table
 from panelkit.plans.publish import default_store, publish_curated
+from panelkit.sources.batches import BatchTable
 from panelkit.sources.tables import PanelStore
 
+# Appends and compactions that run at the same time, and appends between two compactions.
+WRITERS = 4
+COMPACT_EVERY = 10
+
 
 def merge_readings(store: PanelStore, readings: DataFrame) -> DataFrame:
     """Merges delivered readings into ``latest_readings``: one row per household and billing month.
@@ -60,3 +66,31 @@ def zip_month_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery: new, repeated and corrected readings, so that a supplier's resends stand out."""
     return latest.delivery_monitor(read_table(spark, data_dir, "usage_readings"))
+
+
+def append_daily(table: BatchTable, received: DataFrame) -> None:
+    """Appends each day's rows of ``received`` (by its column ``day``) to ``table``, which is compacted meanwhile.
+
+    Every day is sent twice, as a sender does that had no reply; the second time changes nothing.
+    """
+    days = [r["day"] for r in received.select("day").distinct().orderBy("day").collect()]
+    with ThreadPoolExecutor(WRITERS) as pool:
+        jobs = []
+        for i, day in enumerate([*days, *days], start=1):
+            jobs.append(pool.submit(table.append, f"day {day}", received.where(F.col("day").eqNullSafe(day))))
+            if i % COMPACT_EVERY == 0 or i == 2 * len(days):
+                jobs.append(pool.submit(table.compact))
+        for job in jobs:
+            job.result()
+
+
+def compact_while_appending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All delivered readings, stored by one append per day (UTC) of arrival into a table that stays compact."""
+    store = default_store(spark, data_dir, "daily", fresh=True)
+    readings = read_table(spark, data_dir, "usage_readings")
+    day = F.floor(F.unix_seconds("received_at") / 86400)
+    # Laid out by day once, so that each append reads its own rows only.
+    store.overwrite("received", readings.withColumn("day", day), ["day"], ["reading_id"])
+    table = BatchTable(spark, store.path("readings"), readings.schema)
+    append_daily(table, store.read("received"))
+    return table.read()
