@@ -3,12 +3,15 @@
 A word's probability is that of its class given the words before it, times its share
 of the class. Classes follow from a word's last letters, so words never seen have
 one too. The class is predicted by a softmax over hashed features: the previous
-word, the previous two, and the second word back on its own (a skip).
+word, the previous two, and the second and third words back on their own (skips).
 
 *Counts.* Words are counted over all training texts. The most frequent ones form a
 table of fixed size that every task holds; occurrences of all others are joined to
 their counts, so the vocabulary may grow without bound.
 
+*Features.* The weight table has a row for every distinct training word or more, so
+that contexts of a larger corpus do not crowd the same rows, up to what a task can hold.
+
 *Training.* One pass over all training texts. Every task updates its own copy of the
 weights by gradient steps on small batches of tokens; the copies are then averaged
 per feature over the tasks that saw it.
@@ -32,8 +35,10 @@ from panelkit.llm.toxicity import hash_fold
 from panelkit.llm.words import LOWER, hash_spans, mix, slices, split_words
 
 CLASSES = 32
-FEATURES = 1 << 14
-CONTEXTS = 3
+# Rows of the weight table: a power of two between these, as a hash's leading bits name the row.
+# The upper one bounds the memory of a task: 32 MB of weights.
+LEAST_BITS, MOST_BITS = 14, 18
+CONTEXTS = 4
 BATCH = 4096
 RATE = 0.3
 FREQUENT = 1 << 18
@@ -64,8 +69,13 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return out, first
 
 
-def context_features(ids: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Feature rows (token, CONTEXTS) from the words before each token of the same text."""
+def feature_bits(words: int) -> int:
+    """Leading hash bits that name a feature's row, for a corpus of so many distinct words."""
+    return min(max(words.bit_length(), LEAST_BITS), MOST_BITS)
+
+
+def context_features(ids: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
+    """Feature rows (token, CONTEXTS) below ``size``, a power of two, from the words before each token of the same text."""
     place = np.arange(len(ids)) - np.repeat(first, np.diff(np.append(first, len(ids))))
 
     def back(k: int) -> np.ndarray:
@@ -74,9 +84,10 @@ def context_features(ids: np.ndarray, first: np.ndarray) -> np.ndarray:
         return np.where(place >= k, shifted, np.uint64(1))
 
     one, two = back(1), back(2)
-    parts = [one, one * np.uint64(31) + two, two]
+    parts = [one, one * np.uint64(31) + two, two, back(3)]
+    shift = np.uint64(65 - size.bit_length())
     salted = [mix(x + np.uint64(0x9E3779B97F4A7C15 * (i + 1) % (1 << 64))) for i, x in enumerate(parts)]
-    return np.stack([x >> np.uint64(50) for x in salted], axis=1).astype(np.int16)
+    return np.stack([x >> shift for x in salted], axis=1).astype(np.int32)
 
 
 def class_chances(weights: np.ndarray, features: np.ndarray, bias: np.ndarray) -> np.ndarray:
@@ -105,7 +116,7 @@ def gradient_step(weights: np.ndarray, squares: np.ndarray, features: np.ndarray
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Everything a task needs to score texts; its size does not depend on the corpus."""
+    """Everything a task needs to score texts; its size is bounded whatever the corpus."""
 
     weights: np.ndarray
     bias: np.ndarray
@@ -145,16 +156,16 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def train_weights(texts: DataFrame, bias: np.ndarray) -> np.ndarray:
-    """Class weights per feature: the mean over all tasks that met the feature."""
+def train_weights(texts: DataFrame, bias: np.ndarray, size: int) -> np.ndarray:
+    """Class weights of ``size`` feature rows: the mean over all tasks that met the feature."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = np.zeros((FEATURES, CLASSES), np.float32)
-        squares = np.zeros(FEATURES, np.float32)
+        weights = np.zeros((size, CLASSES), np.float32)
+        squares = np.zeros(size, np.float32)
         for batch in batches:
             for _, data, offsets in slices(batch.column(0)):
                 ids, first = tokens(data, offsets)
-                features = context_features(ids, first)
+                features = context_features(ids, first, size)
                 classes = (ids & np.uint64(CLASSES - 1)).astype(np.int64)
                 for i in range(0, len(ids), BATCH):
                     gradient_step(weights, squares, features[i : i + BATCH], classes[i : i + BATCH], bias)
@@ -165,8 +176,8 @@ def train_weights(texts: DataFrame, bias: np.ndarray) -> np.ndarray:
 
     found = texts.select("text").mapInArrow(run, "feature int, w array<float>")
     means = found.groupBy("feature").agg(*[F.avg(F.col("w")[k]).cast("float").alias(f"w{k}") for k in range(CLASSES)])
-    table = means.toArrow()  # FEATURES rows at most
-    weights = np.zeros((FEATURES, CLASSES), np.float32)
+    table = means.toArrow()  # size rows at most
+    weights = np.zeros((size, CLASSES), np.float32)
     weights[table.column(0).to_numpy()] = np.stack([table.column(k + 1).to_numpy() for k in range(CLASSES)], axis=1)
     return weights
 
@@ -181,7 +192,7 @@ def train(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:
     words = frequent.column("word").to_numpy().view(np.uint64)
     order = np.argsort(words)
     model = LanguageModel(
-        train_weights(texts, bias), bias, n + SMOOTHING * (v + 1), words[order],
+        train_weights(texts, bias, 1 << feature_bits(int(v.sum()))), bias, n + SMOOTHING * (v + 1), words[order],
         frequent.column("n").to_numpy()[order], int(n.sum()), int(v.sum()),
     )
     return model, counts
@@ -206,7 +217,7 @@ def score(df: DataFrame, model: LanguageModel, counts: DataFrame, text: str = "t
         for batch in batches:
             for row, data, offsets in slices(batch.column(len(others))):
                 ids, first = tokens(data, offsets)
-                features = context_features(ids, first)
+                features = context_features(ids, first, len(m.weights))
                 classes = (ids & np.uint64(CLASSES - 1)).astype(np.int64)
                 chance = np.empty(len(ids))
                 for i in range(0, len(ids), BATCH):
