@@ -101,15 +101,27 @@ def class_chances(weights: np.ndarray, features: np.ndarray, bias: np.ndarray) -
     return z
 
 
+def group_sums(rows: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Sums of the groups of ``rows`` that start at ``at``; most have one row, which is only copied."""
+    sizes = np.diff(at, append=len(rows))
+    total = rows.take(at, axis=0)
+    several = np.flatnonzero(sizes > 1)
+    if len(several):
+        starts = np.cumsum(sizes[several]) - sizes[several]
+        total[several] = np.add.reduceat(rows[np.repeat(sizes > 1, sizes)], starts, axis=0)
+    return total
+
+
 def gradient_step(weights: np.ndarray, squares: np.ndarray, features: np.ndarray, classes: np.ndarray, bias: np.ndarray) -> None:
     """One step on a batch of tokens, in place; ``squares`` scales the steps of each feature (AdaGrad)."""
     error = class_chances(weights, features, bias)
     error[np.arange(len(classes)), classes] -= 1
-    flat = features.ravel()
-    order = np.argsort(flat, kind="stable")
-    at = np.flatnonzero(np.diff(flat[order], prepend=-1))
-    touched = flat[order][at]
-    total = np.add.reduceat(error.take(order // CONTEXTS, axis=0), at, axis=0)
+    # Places sorted by feature: both share one number, which sorts faster than an index does.
+    ranked = np.sort(features.ravel().astype(np.int64) << 32 | np.arange(features.size))
+    flat, order = ranked >> 32, ranked & 0xFFFFFFFF
+    at = np.flatnonzero(np.diff(flat, prepend=-1))
+    touched = flat[at]
+    total = group_sums(error.take(order // CONTEXTS, axis=0), at)
     squares[touched] += np.einsum("ij,ij->i", total, total) / CLASSES
     weights[touched] -= total * (RATE / np.sqrt(squares[touched] + 1))[:, None]
 
