@@ -39,6 +39,8 @@ CLASSES = 32
 # The upper one bounds the memory of a task: 32 MB of weights.
 LEAST_BITS, MOST_BITS = 14, 18
 CONTEXTS = 4
+# Tokens that a task trains on at least: each one hands on a whole weight table, however small its share of the texts.
+TRAINED_AT_ONCE = 1 << 22
 BATCH = 4096
 RATE = 0.3
 FREQUENT = 1 << 18
@@ -203,8 +205,9 @@ def train(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:
     frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
     words = frequent.column("word").to_numpy().view(np.uint64)
     order = np.argsort(words)
+    shares = texts.coalesce(int(n.sum()) // TRAINED_AT_ONCE + 1)
     model = LanguageModel(
-        train_weights(texts, bias, 1 << feature_bits(int(v.sum()))), bias, n + SMOOTHING * (v + 1), words[order],
+        train_weights(shares, bias, 1 << feature_bits(int(v.sum()))), bias, n + SMOOTHING * (v + 1), words[order],
         frequent.column("n").to_numpy()[order], int(n.sum()), int(v.sum()),
     )
     return model, counts
