@@ -88,9 +88,13 @@ def compact_while_appending(spark: SparkSession, data_dir: str) -> DataFrame:
     """All delivered readings, stored by one append per day (UTC) of arrival into a table that stays compact."""
     store = default_store(spark, data_dir, "daily", fresh=True)
     readings = read_table(spark, data_dir, "usage_readings")
-    day = F.floor(F.unix_seconds("received_at") / 86400)
     # Laid out by day once, so that each append reads its own rows only.
-    store.overwrite("received", readings.withColumn("day", day), ["day"], ["reading_id"])
+    store.overwrite("received", readings.withColumn("day", latest.arrival_day()), ["day"], ["reading_id"])
     table = BatchTable(spark, store.path("readings"), readings.schema)
     append_daily(table, store.read("received"))
     return table.read()
+
+
+def usage_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each billing month's average usage changed as later deliveries filled gaps and corrected readings."""
+    return latest.usage_revisions(read_table(spark, data_dir, "usage_readings").where(in_window() & F.col("hh_id").isNotNull()))

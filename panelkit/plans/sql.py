@@ -405,6 +405,27 @@ SELECT delivery_id, max(received_at) AS received_at, count(*) AS n_rows,
        count(*) FILTER (WHERE lusage IS NULL) AS n_missing
 FROM kinds GROUP BY delivery_id"""
 
+# Every household-month's best reading is sought anew for each date.
+USAGE_REVISIONS = """
+WITH staged AS (
+  SELECT *, CAST(date_trunc('month', received_at) + INTERVAL 1 MONTH AS DATE) AS known_from
+  FROM usage_readings
+  WHERE year IN (2010, 2011) AND month BETWEEN 4 AND 8
+    AND hh_id IS NOT NULL AND zipcode IS NOT NULL AND mozip IS NOT NULL
+), dates AS (
+  SELECT as_of, lag(as_of) OVER (ORDER BY as_of) AS date_before FROM (SELECT DISTINCT known_from AS as_of FROM staged)
+), best AS (
+  SELECT as_of, date_before, hh_id, year, month, lusage FROM dates JOIN staged ON known_from <= as_of
+  QUALIFY row_number() OVER (
+    PARTITION BY as_of, hh_id, year, month ORDER BY lusage IS NULL, received_at DESC, reading_id DESC) = 1
+)
+SELECT b.year, b.month, b.as_of, count(*) AS n_households, count(*) FILTER (WHERE b.lusage IS NULL) AS n_missing,
+       avg(b.lusage) AS avg_lusage,
+       count(*) FILTER (WHERE p.hh_id IS NOT NULL AND p.lusage IS DISTINCT FROM b.lusage) AS n_revised
+FROM best b LEFT JOIN best p
+  ON p.as_of = b.date_before AND p.hh_id = b.hh_id AND p.year = b.year AND p.month = b.month
+GROUP BY b.year, b.month, b.as_of"""
+
 LAYER_RECONCILIATION = "WITH" + STAGED_CTE + """
 SELECT r.year, r.month, count(*) AS n_raw,
        (SELECT count(*) FROM staged s WHERE s.year = r.year AND s.month = r.month) AS n_staged,

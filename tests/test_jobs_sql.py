@@ -19,6 +19,7 @@ CASES = [
     (readings.curated_dedup, ref.CURATED_DEDUP, False),
     (readings.zip_month_energy, ref.ZIP_MONTH_ENERGY, False),
     (readings.delivery_monitor, ref.DELIVERY_MONITOR, False),
+    (readings.usage_revisions, ref.USAGE_REVISIONS, False),
     (layers.layer_reconciliation, ref.LAYER_RECONCILIATION, False),
     (models.numeric_feature_medians, ref.NUMERIC_FEATURE_MEDIANS, False),
     (models.categorical_feature_modes, ref.CATEGORICAL_FEATURE_MODES, False),
