@@ -93,9 +93,11 @@ def exact_percentiles(
     if largest <= max_group_values:
         out = built_in(vals)
     else:
-        # Only groups too large for one task are narrowed by bucket counts.
+        # Only groups too large for one task are narrowed by bucket counts. There is at most one for
+        # every ``max_group_values`` rows, so their keys are broadcast: a join that shuffles would
+        # bring all values of such a group to one task.
         large = stats.where(F.col("_n") > max_group_values)
-        side = large.select(*[F.col(k).alias(f"_l{i}") for i, k in enumerate(keys)]).persist()
+        side = F.broadcast(large.select(*[F.col(k).alias(f"_l{i}") for i, k in enumerate(keys)]).persist())
         same = [F.col(k).eqNullSafe(F.col(f"_l{i}")) for i, k in enumerate(keys)]
         out = _refined(vals.join(side, same, "left_semi"), large, keys, probs, names, count_name, max_group_values, buckets)
         if not grouped:

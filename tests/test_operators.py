@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelkit import preset
 from panelkit.functions.columns import pearson
-from panelkit.operators import impute, insights, quality, sampling, staging
+from panelkit.operators import impute, insights, quality, quantiles, sampling, staging
 from panelkit.operators.quantiles import exact_percentiles
 from tests.compare import assert_same_rows
 
@@ -73,6 +73,25 @@ class TestExactPercentiles:
         row = exact_percentiles(empty, "x", [0.5], names=["m"]).first()
         assert row.m is None and row.n_observed == 0
 
+    def test_values_of_a_large_group_stay_in_their_tasks(self, spark, monkeypatch):
+        tasks = []
+
+        def refined(vals, *args, narrow=quantiles._refined):
+            tasks.append(vals.select(F.spark_partition_id()).distinct().count())
+            return narrow(vals, *args)
+
+        monkeypatch.setattr(quantiles, "_refined", refined)
+        df = spark.range(0, 4000, 1, 4).select(F.lit("hot").alias("g"), F.col("id").cast("double").alias("x"))
+        # The size of a large table's groups is not known beforehand, so Spark would not broadcast them by itself.
+        conf = "spark.sql.autoBroadcastJoinThreshold"
+        before = spark.conf.get(conf)
+        spark.conf.set(conf, -1)
+        try:
+            assert exact_percentiles(df, "x", [0.5], ["g"], ["m"], max_group_values=100).first().m == 1999.5
+        finally:
+            spark.conf.set(conf, before)
+        assert tasks == [4]
+
 
 class TestCascade:
     ROWS = [
