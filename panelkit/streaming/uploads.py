@@ -45,13 +45,18 @@ UPLOAD_SCHEMA = T.StructType(
 )
 
 
-def upload_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A stream of delivery records from the Parquet files at ``source`` (a folder or a glob)."""
-    return (
-        spark.readStream.schema(UPLOAD_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source)
-    )
+# Size of the files that one batch takes; a larger file is a batch of its own.
+BATCH_BYTES = 256 << 20
+
+
+def upload_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of delivery records from the Parquet files at ``source`` (a folder or a glob).
+
+    A batch takes files of up to ``BATCH_BYTES``, so many small files don't make many batches;
+    ``max_files_per_trigger`` limits their number instead.
+    """
+    limit = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {"maxBytesPerTrigger": BATCH_BYTES}
+    return spark.readStream.schema(UPLOAD_SCHEMA).options(**limit).parquet(source)
 
 
 class RawPanelSink:

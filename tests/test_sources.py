@@ -170,6 +170,13 @@ class TestStreamIngest:
         # nothing new: nothing changes
         assert self.run(spark, landing, out) == [("h1", 1), ("h1", 3), ("h2", 1), ("h2", 3)]
 
+    def test_small_files_share_a_batch(self, spark):
+        landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="ingest-")
+        for uid in (1, 2, 3):
+            self.land(spark, landing, uid, "a.csv", [GOOD])
+        assert self.run(spark, landing, out) == [("h1", 1), ("h1", 2), ("h1", 3)]
+        assert [f for f in os.listdir(os.path.join(out, "raw")) if f.startswith("batch_id=")] == ["batch_id=0"]
+
 
 def test_empty_publish_reads_back(spark, scratch):
     store = PanelStore(spark, scratch)
