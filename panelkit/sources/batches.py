@@ -11,6 +11,7 @@ overlap, stop midway or be repeated in any order.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import uuid
 from collections.abc import Iterable
@@ -48,17 +49,22 @@ def covering(parts: Iterable[Part]) -> list[Part]:
     return chosen
 
 
+def log_folder(names: list[str]) -> str:
+    """Where the log keeps the records of one append, or of all compactions."""
+    return f"append-{hashlib.sha256(names[0].encode()).hexdigest()}" if len(names) == 1 else "compactions"
+
+
 class BatchTable:
     """Rows of ``schema`` under ``root``, a folder that all executors share; a new folder is an empty table."""
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
 
-    def log(self) -> list[Part]:
-        """All records so far: one per append and compaction."""
+    def log(self, folder: str = "") -> list[Part]:
+        """All records so far, one per append and compaction, or those in one ``folder`` of the log."""
         reader = self.spark.read.schema(LOG_COLUMNS).option("recursiveFileLookup", True)
         try:
-            rows = reader.parquet(f"{self.root}/log").collect()
+            rows = reader.parquet(f"{self.root}/log/{folder}").collect()
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -79,7 +85,8 @@ class BatchTable:
         An append that failed or whose outcome is unknown is simply sent again under its name.
         Columns are taken by name; further ones are left out.
         """
-        if any(name in p.names for p in self.log()):
+        # Only the name's own records are read, so an append takes as long however many came before.
+        if self.log(log_folder([name])):
             return False
         self.add(df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]), [name])
         return True
@@ -100,4 +107,4 @@ class BatchTable:
         written = Part(part, tuple(names), 0)
         record = self.spark.createDataFrame([(part, names, self.rows([written]).count())], LOG_COLUMNS)
         # A folder for each record: Spark writes that share a folder disturb each other.
-        record.coalesce(1).write.parquet(f"{self.root}/log/{part}")
+        record.coalesce(1).write.parquet(f"{self.root}/log/{log_folder(names)}/{part}")

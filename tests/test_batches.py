@@ -41,6 +41,14 @@ def test_appends_by_name(spark, table):
     assert_same_rows(table.read().collect(), [(1, "u"), (None, None)])
 
 
+def test_an_append_reads_no_records_of_others(spark, table, monkeypatch):
+    batch = spark.range(2).selectExpr("id AS x", "'' AS y")
+    read = []
+    monkeypatch.setattr(table, "log", lambda *a, log=table.log: read.append(log(*a)) or read[-1])
+    assert all(table.append(name, batch) for name in "abc") and not table.append("b", batch)
+    assert [[p.names for p in parts] for parts in read] == [[], [], [], [("b",)]]
+
+
 def test_a_writer_that_stops_midway_shows_nothing(spark, table, monkeypatch):
     batch = spark.range(5).selectExpr("id AS x", "'' AS y")
     with monkeypatch.context() as m:
