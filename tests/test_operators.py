@@ -81,7 +81,7 @@ class TestExactPercentiles:
             return narrow(vals, *args)
 
         monkeypatch.setattr(quantiles, "_refined", refined)
-        df = spark.range(0, 4000, 1, 4).select(F.lit("hot").alias("g"), F.col("id").cast("double").alias("x"))
+        df = spark.range(0, 4000, 1, 4).select((F.col("id") % 1).alias("g"), F.col("id").cast("double").alias("x"))
         # The size of a large table's groups is not known beforehand, so Spark would not broadcast them by itself.
         conf = "spark.sql.autoBroadcastJoinThreshold"
         before = spark.conf.get(conf)
