@@ -170,6 +170,16 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def feature_means(found: DataFrame) -> DataFrame:
+    """Per feature the mean of each class weight (w0, w1, ...) over the rows (feature, w) of ``found``.
+
+    A task has each feature once, so nothing can be summed before the shuffle; partial sums and counts
+    would only take four times the room of the weights. The weights themselves are shuffled instead.
+    """
+    means = [F.avg(F.col("w")[k]).cast("float").alias(f"w{k}") for k in range(CLASSES)]
+    return found.repartition("feature").groupBy("feature").agg(*means)
+
+
 def train_weights(texts: DataFrame, bias: np.ndarray, size: int) -> np.ndarray:
     """Class weights of ``size`` feature rows: the mean over all tasks that met the feature."""
 
@@ -188,9 +198,7 @@ def train_weights(texts: DataFrame, bias: np.ndarray, size: int) -> np.ndarray:
             values = pa.FixedSizeListArray.from_arrays(pa.array(weights[seen].ravel()), CLASSES).cast(pa.list_(pa.float32()))
             yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), values], ["feature", "w"])
 
-    found = texts.select("text").mapInArrow(run, "feature int, w array<float>")
-    means = found.groupBy("feature").agg(*[F.avg(F.col("w")[k]).cast("float").alias(f"w{k}") for k in range(CLASSES)])
-    table = means.toArrow()  # size rows at most
+    table = feature_means(texts.select("text").mapInArrow(run, "feature int, w array<float>")).toArrow()  # size rows at most
     weights = np.zeros((size, CLASSES), np.float32)
     weights[table.column(0).to_numpy()] = np.stack([table.column(k + 1).to_numpy() for k in range(CLASSES)], axis=1)
     return weights
