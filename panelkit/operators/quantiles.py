@@ -121,7 +121,9 @@ def _refined(vals, stats, keys, probs, names, count_name, limit, buckets):
     # Each round's state is checkpointed to the shared folder: it is small, and
     # cutting its lineage keeps the plan from growing with every round.
     shared_root(vals.sparkSession)
-    vals = vals.where(F.col("_v").isNotNull()).persist()
+    # Every round reads the values from their source again. A stored copy, with a row for each column
+    # that the caller stacks, would be many times larger than the columns of a compressed table.
+    vals = vals.where(F.col("_v").isNotNull())
     stats = stats.persist()
 
     ranks = F.array_distinct(F.array(*[r for lo, hi, _ in _positions(probs) for r in (lo, hi)]))
@@ -196,7 +198,6 @@ def _refined(vals, stats, keys, probs, names, count_name, limit, buckets):
         .persist()
     )
     resolved.count()
-    vals.unpersist()
 
     joined = stats.alias("s").join(
         resolved.alias("m"), on=[F.col(f"s.{k}").eqNullSafe(F.col(f"m.{k}")) for k in keys], how="left"

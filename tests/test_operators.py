@@ -92,6 +92,13 @@ class TestExactPercentiles:
             spark.conf.set(conf, before)
         assert tasks == [4]
 
+    def test_values_of_a_large_group_are_not_stored(self, spark, monkeypatch):
+        df = spark.range(0, 4000, 1, 4).select((F.col("id") % 1).alias("g"), F.col("id").cast("double").alias("x"))
+        kept, persist = [], type(df).persist
+        monkeypatch.setattr(type(df), "persist", lambda self, *level: kept.append(self.columns) or persist(self, *level))
+        assert exact_percentiles(df, "x", [0.5], ["g"], ["m"], max_group_values=100).first().m == 1999.5
+        assert kept and not any("_v" in columns for columns in kept)
+
 
 class TestCascade:
     ROWS = [
