@@ -103,15 +103,13 @@ def fit_linear(
     indicator; a feature with no value in training is left out. The intercept
     is not penalised and nothing is scaled.
     """
-    # The label and features of the labelled rows are read once and kept; every
-    # later pass (fills, counts, cross-products, cells) works from them.
+    # Every pass (fills, counts, cross-products, cells) reads the table again: its compressed columns are
+    # much smaller than a stored copy of the rows. Only a small table that had to be spread is kept.
     read = train.where(F.col(label).isNotNull()).select(F.col(label).cast("double").alias("_y"), *numeric, *categorical)
-    read = read.persist()
-    n_labelled = read.count()
     labelled = spread(read)
     if labelled is not read:
-        labelled.persist().count()
-        read.unpersist()
+        labelled.persist()
+    n_labelled = labelled.count()
     if n_labelled == 0:
         labelled.unpersist()
         raise NoLabelledRowsError(f"no row has a non-NULL {label}; nothing to train on")

@@ -293,3 +293,15 @@ def test_rare_value_in_a_very_large_table():
     dense, _, weights = fit_weights(gram, label, counts, np.column_stack([counts, size]), label_sums, big, [], 0.0)
     fitted = dense[0] + weights + dense[1] * size / counts
     assert np.allclose(fitted, [0, 0, 1], atol=1e-6)
+
+
+def test_rows_of_a_large_table_are_not_stored_for_a_fit(spark, monkeypatch):
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 4000, 1, tasks).select(
+        (F.col("id") % 5).cast("string").alias("zip"), (F.col("id") % 11).alias("size"), (F.col("id") % 11 * 2.0 + 1).alias("y")
+    )
+    kept, persist = [], type(rows).persist
+    monkeypatch.setattr(type(rows), "persist", lambda self, *level: kept.append(self.columns) or persist(self, *level))
+    fit = linear.fit_linear(rows, "y", 0.0, ["size"], ["zip"])
+    assert fit.n_train == 4000 and fit.numeric["size"] == pytest.approx(2)
+    assert kept and not any("_y" in columns for columns in kept)
