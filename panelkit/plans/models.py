@@ -59,11 +59,10 @@ def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-format feature vectors of every staged row, fitted on labelled rows."""
     staged = strict_staging(spark, data_dir)
-    rows = staged.where(F.col(preset.TARGET).isNotNull()).select(*preset.FEATURES).persist()
+    rows = staged.where(F.col(preset.TARGET).isNotNull()).select(*preset.FEATURES)
     n_rows = rows.count()
     counts = features.value_counts(rows).persist()
     fills = features.FeatureFills.fit(rows, counts=counts, max_group_hint=n_rows)
-    rows.unpersist()
     # After the fill each category takes exactly the values it had (its mode is one of them).
     vocab = counts.select("feature", "value")
     return features.feature_entries(staged, fills, vocab)
