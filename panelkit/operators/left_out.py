@@ -55,7 +55,7 @@ def median_backtest(
     (the last is the whole table's), n, mae, rmse and bias (fill minus value), by tier.
     """
     keys = sorted({k for tier in tiers for k in tier})
-    rows = staged.where(F.col(target).isNotNull()).select(*keys, target, F.lit(0).alias(ALL)).persist()
+    rows = staged.where(F.col(target).isNotNull()).select(*keys, target, F.lit(0).alias(ALL))
     kw.setdefault("max_group_hint", rows.count())
     fills = []
     out = rows
