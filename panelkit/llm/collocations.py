@@ -36,6 +36,8 @@ TOP = 2000
 TRIGGER = 16
 # Distinct chunks, then distinct phrases, are counted over about this many rows in a task before Spark adds them up.
 CHUNK_ROWS, PHRASE_ROWS = 1 << 18, 1 << 20
+# Bytes of text that are worked on at once; the places of all phrases' characters take many times that.
+TEXT_BYTES = 1 << 18
 # Bits per frequent hash, and the most bits that are sent to the tasks.
 BITS_EACH, MOST_BITS = 32, 1 << 28
 
@@ -115,7 +117,7 @@ def parse(df: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found() -> Iterator[pa.Table]:
             for batch in batches:
-                for begin, data, offsets in slices(batch.column(1)):
+                for begin, data, offsets in slices(batch.column(1), TEXT_BYTES):
                     row, chunk, ends = chunks(data, offsets)
                     yield pa.table({"lang": batch.column(0).take(pa.array(row + begin)), "chunk": chunk, "ends_piece": ends, "n": np.ones(len(row), np.int64)})
 
@@ -138,23 +140,26 @@ def bit_of(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return (bits[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63))) & np.uint64(1) == 1
 
 
-def marked(hashes: DataFrame) -> Broadcast:
-    """Bits that are set for every value of column ``hash``: more for more values, up to MOST_BITS."""
+def marked(rows: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> Broadcast:
+    """Bits that are set for each row's hash: more for more rows, up to MOST_BITS.
+
+    ``hashes`` runs in the step that sets the bits: every further Python step would hold a process of its own.
+    """
     size = 1 << 16
-    count = hashes.count()
+    count = rows.count()
     while size < min(MOST_BITS, BITS_EACH * count):
         size *= 2
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = mix(batch["hash"].to_numpy().view(np.uint64)) & np.uint64(size - 1)
+        for found in (h for batch in batches for h in hashes(batch)):
+            at = mix(found) & np.uint64(size - 1)
             bit = np.uint64(1) << (at & np.uint64(63))
             yield pa.RecordBatch.from_arrays([pa.array((at >> np.uint64(6)).astype(np.int64)), pa.array(bit.view(np.int64))], ["at", "bit"])
 
-    rows = hashes.select("hash").mapInArrow(places, "at long, bit long").groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
+    places_set = rows.mapInArrow(places, "at long, bit long").groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
     bits = np.zeros(size // 64, np.uint64)
-    bits[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
-    return hashes.sparkSession.sparkContext.broadcast(bits)
+    bits[places_set["at"].to_numpy()] = places_set["bits"].to_numpy().view(np.uint64)
+    return rows.sparkSession.sparkContext.broadcast(bits)
 
 
 def per_chunk(parsed: DataFrame, phrases: Callable[[Words, np.ndarray, np.ndarray], Iterator[dict]], keys: list[str], schema: str) -> DataFrame:
@@ -168,7 +173,7 @@ def per_chunk(parsed: DataFrame, phrases: Callable[[Words, np.ndarray, np.ndarra
         def found() -> Iterator[pa.Table]:
             for batch in batches:
                 salt, ends, n = salts(batch["lang"]), batch["ends_piece"].to_numpy(zero_copy_only=False), batch["n"].to_numpy()
-                for begin, data, offsets in slices(batch["chunk"]):
+                for begin, data, offsets in slices(batch["chunk"], TEXT_BYTES):
                     words = split_words(data, offsets)
                     row = words.row + begin
                     after = np.searchsorted(words.row, words.row, side="right")
@@ -186,14 +191,12 @@ def per_chunk(parsed: DataFrame, phrases: Callable[[Words, np.ndarray, np.ndarra
 def frequent_phrases(parsed: DataFrame, words: DataFrame, least: int = LEAST) -> DataFrame:
     """(lang, phrase, size, n) of all phrases of two to LONGEST words that occur ``least`` times or more."""
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            salt = salts(batch["lang"])
-            for begin, data, offsets in slices(batch["phrase"]):
-                h = hash_spans(data, offsets[:-1], offsets[1:]) ^ salt[begin : begin + len(offsets) - 1]
-                yield pa.RecordBatch.from_arrays([pa.array(h.view(np.int64))], ["hash"])
+    def word_hashes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        salt = salts(batch["lang"])
+        for begin, data, offsets in slices(batch["phrase"]):
+            yield hash_spans(data, offsets[:-1], offsets[1:]) ^ salt[begin : begin + len(offsets) - 1]
 
-    known_words = marked(words.where(F.col("n") >= least).select("lang", "phrase").mapInArrow(hashed, "hash long"))
+    known_words = marked(words.where(F.col("n") >= least).select("lang", "phrase"), word_hashes)
 
     def pairs(w: Words, salt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places where two words of a chunk follow each other, and the pair's hash."""
@@ -206,7 +209,8 @@ def frequent_phrases(parsed: DataFrame, words: DataFrame, least: int = LEAST) ->
         use = known[at] & known[at + 1] & counts[at]
         yield {"at": at[use], "hash": h[use].view(np.int64)}
 
-    known_pairs = marked(saved(per_chunk(parsed, pair_hashes, ["hash"], "hash long, n long").where(F.col("n") >= least)))
+    frequent_pairs = saved(per_chunk(parsed, pair_hashes, ["hash"], "hash long, n long").where(F.col("n") >= least))
+    known_pairs = marked(frequent_pairs.select("hash"), lambda batch: iter([batch["hash"].to_numpy().view(np.uint64)]))
 
     def phrases(w: Words, salt: np.ndarray, counts: np.ndarray) -> Iterator[dict]:
         at, h = pairs(w, salt)
@@ -216,8 +220,9 @@ def frequent_phrases(parsed: DataFrame, words: DataFrame, least: int = LEAST) ->
         for size in range(2, LONGEST + 1):
             start = np.flatnonzero(run)
             yield {"at": start, "phrase": take_spans(w.data, w.start[start], w.end[start + size - 1]), "size": np.full(len(start), size, np.int32)}
-            run[: len(run) - size + 1] &= known[size - 1 : -1]
-            run[len(run) - size + 1 :] = False
+            fits = max(0, len(run) - size + 1)
+            run[:fits] &= known[size - 1 : size - 1 + fits]
+            run[fits:] = False
 
     schema = "lang string, phrase string, size int, n long"
     return per_chunk(parsed, phrases, ["lang", "phrase", "size"], schema).where(F.col("n") >= least)

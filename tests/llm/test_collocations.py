@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+from pyspark.sql.classic.dataframe import DataFrame
+
 from panelkit.llm.collocations import collocations, parse
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -64,3 +66,19 @@ def test_shared_passages_are_parsed_alike(spark):
 
 def test_no_rows(spark):
     assert collocations(table(spark, [])).count() == 0
+
+
+def test_a_task_never_holds_two_python_steps(spark, monkeypatch):
+    apply = DataFrame.mapInArrow
+
+    def checked(df, *args, **kwargs):
+        assert "MapInArrow" not in df._jdf.queryExecution().optimizedPlan().toString()
+        return apply(df, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrame, "mapInArrow", checked)
+    assert collocations(table(spark, [("salt and pepper", "en")] * 9), least=5).count() == 1
+
+
+def test_fewer_words_than_the_longest_phrase(spark):
+    found = collocations(table(spark, [("salt and", "en")] * 5), least=5).collect()
+    assert [tuple(r) for r in found] == [("en", 1, "salt and", 5, 5, 5, 10, 2000)]
