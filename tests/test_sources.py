@@ -6,8 +6,11 @@ from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.classic.dataframe import DataFrame
 
 from panelkit import preset
+from panelkit.plans import publish
 from panelkit.sources import csv_records
 from panelkit.sources.tables import PanelStore, split_required
 from panelkit.streaming.uploads import UPLOAD_SCHEMA, read_ingested, start_ingest, upload_stream
@@ -184,3 +187,15 @@ def test_empty_publish_reads_back(spark, scratch):
     store.publish("curated_usage", empty, partition_by=["period_date"])
     back = PanelStore(spark, scratch).read_published("curated_usage")
     assert back.columns == preset.CURATED_COLUMNS and back.count() == 0
+
+
+def test_batch_appended_twice_is_laid_out_once(spark, scratch, monkeypatch):
+    schema = T.StructType([T.StructField(name, kind) for name, kind in preset.RAW_FIELDS])
+    known = [{"hh_id": f"h{i}", "year": 2010, "month": 4 + i % 5, "zipcode": "Z1", "mozip": "Z1-a", "lusage": float(i)} for i in range(20)]
+    rows = [tuple(r.get(name) for name in preset.RAW_COLUMNS) for r in known]
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/raw_usage.parquet")
+    shuffled, apply = [], DataFrame.repartitionByRange
+    monkeypatch.setattr(DataFrame, "repartitionByRange", lambda df, *keys: shuffled.append(keys) or apply(df, *keys))
+    found = publish.append_curated(spark, scratch).collect()
+    assert sorted(r["hh_id"] for r in found) == sorted(2 * [r["hh_id"] for r in known])
+    assert len(shuffled) == 1
