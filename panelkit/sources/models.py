@@ -38,7 +38,8 @@ class ModelRegistry:
     def _finish(self, name: str, version: str, folder: str, evaluation: DataFrame | None) -> None:
         schema = EVALUATION_SCHEMA
         if evaluation is not None:
-            evaluation.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/evaluation")
+            # One file, but every partition is computed by a task of its own.
+            evaluation.repartition(1).write.mode("errorifexists").parquet(f"{folder}/evaluation")
             schema = evaluation.schema
         self.store.commit(name, version, schema)
 

@@ -10,8 +10,11 @@ from pyspark.sql import types as T
 from pyspark.sql.classic.dataframe import DataFrame
 
 from panelkit import preset
+from panelkit.operators.features import FeatureFills
+from panelkit.operators.linear import LinearModel
 from panelkit.plans import publish
 from panelkit.sources import csv_records
+from panelkit.sources.models import ModelRegistry
 from panelkit.sources.tables import PanelStore, split_required
 from panelkit.streaming.uploads import UPLOAD_SCHEMA, read_ingested, start_ingest, upload_stream
 
@@ -199,3 +202,10 @@ def test_batch_appended_twice_is_laid_out_once(spark, scratch, monkeypatch):
     found = publish.append_curated(spark, scratch).collect()
     assert sorted(r["hh_id"] for r in found) == sorted(2 * [r["hh_id"] for r in known])
     assert len(shuffled) == 1
+
+
+def test_stored_evaluation_is_computed_by_several_tasks(spark, scratch):
+    model = LinearModel(FeatureFills({"month": 6.0}, {}), 1.0, {"month": 2.0}, {}, 4)
+    registry = ModelRegistry(spark, scratch)
+    registry.save_linear("usage", model, spark.range(0, 4, 1, 4).select(F.spark_partition_id().alias("task")))
+    assert sorted(r["task"] for r in registry.evaluation("usage").collect()) == [0, 1, 2, 3]
